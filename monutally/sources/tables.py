@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from monutally.schemas import UPLOAD_COLUMNS, UPLOAD_SCHEMA
 
-# Options for reading CSV written by the project's exporters and by Spark: doubled
-# quotes inside quoted fields, and fields that span lines.
+# Options for CSV written by the project's exporters and by Spark: doubled quotes inside
+# quoted fields, fields that span lines, and white space kept as part of the value (names
+# and ids can carry stray spaces that matter).
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
