@@ -13,11 +13,13 @@ from monutally.functions.codes import (
     valid_monument_id,
 )
 from monutally.functions.names import clean_place_name, fold_name
+from monutally.functions.sketches import estimated_count_distinct
 from monutally.functions.times import parse_upload_time, utc_date, utc_year
 
 __all__ = [
     "adm1_from_id",
     "clean_place_name",
+    "estimated_count_distinct",
     "fold_name",
     "legacy_district_from_id",
     "legacy_prefix",

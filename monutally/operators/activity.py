@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monutally.functions import adm1_from_id, legacy_prefix, parse_upload_time, region_of, utc_date, utc_year
+from monutally.functions import (
+    adm1_from_id,
+    estimated_count_distinct,
+    legacy_prefix,
+    parse_upload_time,
+    region_of,
+    utc_date,
+    utc_year,
+)
 from monutally.operators.audits import catalogue_ids
 from monutally.operators.leaderboards import RELATIVE_SD
 from monutally.operators.uploads import feed_rows_with_events, upload_events
@@ -112,10 +120,11 @@ def upload_coverage_by_region(
 
 
 def region_distinct_authors_approx(uploads: DataFrame) -> DataFrame:
-    """Per region code: estimated distinct authors and monuments (fixed-size sketches)."""
+    """Per region code: estimated distinct authors and monuments (fixed-size sketches);
+    a region whose events all lack an author has 0 authors."""
     return upload_events(uploads).groupBy("region").agg(
-        F.approx_count_distinct("author", RELATIVE_SD).alias("authors"),
-        F.approx_count_distinct("monument", RELATIVE_SD).alias("monuments"),
+        estimated_count_distinct("author", RELATIVE_SD).alias("authors"),
+        estimated_count_distinct("monument", RELATIVE_SD).alias("monuments"),
     )
 
 

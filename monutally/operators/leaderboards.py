@@ -1,9 +1,9 @@
 """Contributor leaderboards: distinct monuments pictured per author and region.
 
 The same functions build batch results and streaming queries. Distinct counts are
-exact by default here; ``exact=False`` gives the HyperLogLog++ estimate (relative
-standard deviation 0.05) whose state has a fixed size per group, the choice for
-unbounded streams. Region labels join after the aggregation, so an unknown region stays
+exact by default here; ``exact=False`` gives an HLL sketch estimate (relative standard
+deviation 0.05, exact for small sets) whose state has a fixed size per group, the choice
+for unbounded streams. Region labels join after the aggregation, so an unknown region stays
 a row of its own with a null name, and the region code itself is not output.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from monutally.functions import estimated_count_distinct
 from monutally.operators.broadcast import bounded_broadcast
 from monutally.scheme import DEFAULT_SCHEME, CodeScheme
 
@@ -24,7 +25,7 @@ DEFAULT_DELAY = "1 day"
 def distinct_monuments(exact: bool) -> F.Column:
     if exact:
         return F.count_distinct("monument").alias("monuments_pictured")
-    return F.approx_count_distinct("monument", RELATIVE_SD).alias("monuments_pictured")
+    return estimated_count_distinct("monument", RELATIVE_SD).alias("monuments_pictured")
 
 
 def label_regions(totals: DataFrame, region_names: DataFrame, scheme: CodeScheme = DEFAULT_SCHEME) -> DataFrame:
