@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from monutally.functions import (
     adm1_from_id,
@@ -133,3 +134,27 @@ def district_transitions(resolved_with_legacy: DataFrame, scheme: CodeScheme = D
     return resolved_with_legacy.groupBy(
         legacy_prefix("legacy_district", scheme).alias("legacy_prefix"), "adm2"
     ).agg(F.count(F.lit(1)).alias("monuments"))
+
+
+def pictured_share_by_year(
+    uploads: DataFrame, monuments: DataFrame, scheme: CodeScheme = DEFAULT_SCHEME
+) -> DataFrame:
+    """Per region unit code and UTC year: catalogue monuments first pictured that year,
+    pictured so far, and the share of the region's catalogue pictured so far.
+
+    Years in which a region gained no monument are absent. After the aggregation a
+    region has one row per year, so the running-total window holds years, not uploads.
+    """
+    ids = catalogue_ids(monuments).select("catalogue_id", adm1_from_id("catalogue_id", scheme).alias("adm1"))
+    catalogue = ids.groupBy("adm1").agg(F.count(F.lit(1)).alias("catalogue_monuments"))
+    firsts = first_upload_per_monument(uploads).join(ids, F.col("monument") == F.col("catalogue_id"), "inner")
+    yearly = firsts.groupBy("adm1", utc_year("first_upload_ts").alias("year")).agg(
+        F.count(F.lit(1)).alias("new_monuments")
+    )
+    so_far = Window.partitionBy("adm1").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        yearly.join(catalogue, "adm1", "inner")
+        .withColumn("pictured_to_date", F.sum("new_monuments").over(so_far))
+        .withColumn("share_to_date", F.lit(100.0) * F.col("pictured_to_date") / F.col("catalogue_monuments"))
+        .select("adm1", "year", "new_monuments", "pictured_to_date", "catalogue_monuments", "share_to_date")
+    )

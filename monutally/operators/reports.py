@@ -155,3 +155,24 @@ def coverage_all_units(
         "part",
         (F.lit(100.0) * F.col("part") / F.col("all")).alias("percentage"),
     )
+
+
+def coverage_by_settlement_type(
+    matches: DataFrame, places: DataFrame, scheme: CodeScheme = DEFAULT_SCHEME
+) -> DataFrame:
+    """Picture coverage per (region unit code, gazetteer settlement type).
+
+    ``matches`` are the name matches (id, image, adm1, katotth). Each match whose
+    settlement is in the gazetteer counts once; the gazetteer has one row per settlement
+    code. Columns: adm1, settlement_type, all, part, percentage.
+    """
+    settlements = places.select(F.col("adm4_pcode").alias("adm4"), "settlement_type")
+    per_settlement = matches.groupBy(
+        "adm1", F.substring("katotth", 1, scheme.code_length("ADM4")).alias("adm4")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count("image").alias("pictured"))
+    totals = (
+        per_settlement.join(settlements, "adm4", "inner")
+        .groupBy("adm1", "settlement_type")
+        .agg(F.sum("rows").alias("all"), F.sum("pictured").alias("part"))
+    )
+    return totals.withColumn("percentage", F.lit(100.0) * F.col("part") / F.col("all"))

@@ -170,6 +170,12 @@ def coverage_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.coverage_all_units(matches, places(spark, tables_dir))
 
 
+def coverage_by_settlement_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picture coverage per region and settlement type (city, town, village, ...)."""
+    matches = resolve.name_matches(monuments(spark, tables_dir), code_map(spark, tables_dir))
+    return reports.coverage_by_settlement_type(matches, places(spark, tables_dir))
+
+
 def coverage_top_regions(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
     return reports.coverage_top_regions(coverage_by_region(spark, tables_dir), n)
 
@@ -328,5 +334,10 @@ def upload_coverage_by_region(spark: SparkSession, tables_dir: str) -> DataFrame
     return activity.upload_coverage_by_region(uploads(spark, tables_dir), monuments(spark, tables_dir))
 
 
+def pictured_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and year: monuments first pictured, pictured so far, share so far."""
+    return activity.pictured_share_by_year(uploads(spark, tables_dir), monuments(spark, tables_dir))
+
+
 def region_distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.region_distinct_authors_approx(uploads(spark, tables_dir))

@@ -399,6 +399,25 @@ UPLOAD_COVERAGE_BY_REGION = _with(EVENTS_CTE) + """SELECT 'UA' || substring(id,
        100.0 * count(*) FILTER (WHERE id IN (SELECT monument FROM events)) / count(*) AS share
 FROM (SELECT DISTINCT id FROM monuments WHERE id IS NOT NULL) c GROUP BY 1"""
 
+COVERAGE_BY_SETTLEMENT_TYPE = _with(CODES_CTE, CLEANED_CTE, PROFILE_CTE, MATCHES_CTE) + """SELECT m.adm1,
+       p.settlement_type, CAST(count(*) AS BIGINT) AS "all", CAST(count(m.image) AS BIGINT) AS part,
+       100.0 * count(m.image) / count(*) AS percentage
+FROM matches m JOIN places p ON p.adm4_pcode = substring(m.katotth, 1, 12)
+GROUP BY 1, 2"""
+
+PICTURED_SHARE_BY_YEAR = _with(EVENTS_CTE) + """SELECT adm1, year, new_monuments,
+       CAST(sum(new_monuments) OVER (PARTITION BY adm1 ORDER BY year) AS BIGINT) AS pictured_to_date,
+       catalogue_monuments,
+       100.0 * sum(new_monuments) OVER (PARTITION BY adm1 ORDER BY year) / catalogue_monuments AS share_to_date
+FROM (SELECT 'UA' || substring(f.monument, 1, 2) AS adm1, CAST(year(f.first_upload_ts) AS INTEGER) AS year,
+             CAST(count(*) AS BIGINT) AS new_monuments
+      FROM (SELECT monument, min(upload_date_ts) AS first_upload_ts FROM events WHERE upload_date_ts IS NOT NULL
+            GROUP BY monument) f
+      WHERE f.monument IN (SELECT id FROM monuments WHERE id IS NOT NULL)
+      GROUP BY 1, 2) y
+JOIN (SELECT 'UA' || substring(id, 1, 2) AS code, CAST(count(*) AS BIGINT) AS catalogue_monuments
+      FROM (SELECT DISTINCT id FROM monuments WHERE id IS NOT NULL) c GROUP BY 1) c ON c.code = y.adm1"""
+
 # Name -> reference SQL, for every batch report that has one. Reports with estimated
 # counts have none: only their row sets and tolerances can be checked.
 REFERENCE_SQL: dict[str, str] = {
@@ -450,4 +469,6 @@ REFERENCE_SQL: dict[str, str] = {
     "special_nomination_summary": SPECIAL_NOMINATION_SUMMARY,
     "daily_uploads_by_region": DAILY_UPLOADS_BY_REGION,
     "upload_coverage_by_region": UPLOAD_COVERAGE_BY_REGION,
+    "coverage_by_settlement_type": COVERAGE_BY_SETTLEMENT_TYPE,
+    "pictured_share_by_year": PICTURED_SHARE_BY_YEAR,
 }
