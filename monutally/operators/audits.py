@@ -26,14 +26,24 @@ def repeated_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def catalogue_duplicate_ids(monuments: DataFrame) -> DataFrame:
-    """Monument ids listed more than once: id, rows, distinct_rows (null equals null)."""
-    whole_row = F.struct(*[F.col(c) for c in monuments.columns])
-    return (
+    """Monument ids listed more than once: id, rows, distinct_rows (null equals null).
+
+    Repeated ids are found by shuffling the id alone; whole rows, whose names can run to
+    kilobytes, are compared only for those ids.
+    """
+    repeated = (
         monuments.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole_row).alias("distinct_rows"))
+        .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)
     )
+    whole_row = F.struct(*[F.col(c) for c in monuments.columns])
+    distinct_rows = (
+        monuments.join(repeated.select("id"), "id", "left_semi")
+        .groupBy("id")
+        .agg(F.count_distinct(whole_row).alias("distinct_rows"))
+    )
+    return repeated.join(distinct_rows, "id", "inner").select("id", "rows", "distinct_rows")
 
 
 def malformed_monument_ids(monuments: DataFrame) -> DataFrame:
@@ -86,9 +96,12 @@ def catalogue_ids(monuments: DataFrame) -> DataFrame:
 
 
 def unknown_monument_uploads(uploads: DataFrame, monuments: DataFrame) -> DataFrame:
-    """Monument ids cited by uploads that are not catalogue ids (compared exactly)."""
-    events = upload_events(uploads)
-    unknown = events.join(catalogue_ids(monuments), F.col("monument") == F.col("catalogue_id"), "left_anti")
-    return unknown.groupBy("monument").agg(
+    """Monument ids cited by uploads that are not catalogue ids (compared exactly).
+
+    Events are totalled per monument string first, so popular monuments reach the
+    catalogue lookup as one row each.
+    """
+    per_monument = upload_events(uploads).groupBy("monument").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("author").alias("authors")
     )
+    return per_monument.join(catalogue_ids(monuments), F.col("monument") == F.col("catalogue_id"), "left_anti")
