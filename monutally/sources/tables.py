@@ -68,8 +68,13 @@ def read_table(
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Path of a named Parquet table in a folder of tables."""
-    return os.path.join(tables_dir, f"{name}.parquet")
+    """Path of a named table in a folder of tables: ``name.parquet``, or ``name.csv`` when
+    only a CSV copy exists."""
+    parquet = os.path.join(tables_dir, f"{name}.parquet")
+    csv = os.path.join(tables_dir, f"{name}.csv")
+    if not os.path.exists(parquet) and os.path.exists(csv):
+        return csv
+    return parquet
 
 
 def read_catalogue(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -74,3 +74,17 @@ def test_scans_read_only_needed_columns(spark, tables):
     for line in read_schemas:
         schema = line[line.index("ReadSchema"):]
         assert "categories" not in schema and "title" not in schema
+
+
+def test_csv_copies_of_the_tables_give_the_same_reports(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    copy = tempfile.mkdtemp(prefix="run-")
+    for name in ("places", "code_map", "monuments"):
+        options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.options(**options).csv(
+            os.path.join(copy, f"{name}.csv")
+        )
+    for report in ("resolved_catalogue", "coverage_by_region", "unresolved_monuments"):
+        from_csv = sorted(map(tuple, getattr(batch, report)(spark, copy).collect()), key=repr)
+        from_parquet = sorted(map(tuple, getattr(batch, report)(spark, source).collect()), key=repr)
+        assert from_csv == from_parquet, report
