@@ -65,6 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--window", default="31 days")
     stream.add_argument("--delay", default="1 day")
     stream.add_argument("--every", help="processing-time trigger; without it, process what is there and stop")
+    stream.add_argument("--preview", type=int, default=20, help="rows of each batch to print")
 
     args = parser.parse_args(argv)
     spark = session()
@@ -87,7 +88,9 @@ def main(argv: list[str] | None = None) -> None:
         report_df.show(30, truncate=False)
     else:
         names = unit_names(read_gazetteer(spark, args.places), "ADM1", "EN")
-        common = dict(available_now=args.every is None, processing_time=args.every, exact=args.exact)
+        common = dict(
+            available_now=args.every is None, processing_time=args.every, exact=args.exact, preview_rows=args.preview
+        )
         if args.kind == "windowed":
             query = start_windowed(
                 spark, args.input_dir, names, args.output, args.checkpoint, window=args.window, delay=args.delay, **common

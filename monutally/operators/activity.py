@@ -158,3 +158,26 @@ def pictured_share_by_year(
         .withColumn("share_to_date", F.lit(100.0) * F.col("pictured_to_date") / F.col("catalogue_monuments"))
         .select("adm1", "year", "new_monuments", "pictured_to_date", "catalogue_monuments", "share_to_date")
     )
+
+
+def author_retention_by_first_year(uploads: DataFrame) -> DataFrame:
+    """Per UTC year of an author's first readable upload: new authors, how many of them
+    upload again in a later year, and that share.
+
+    Authors compare exactly; rows without an author or a readable time are left out.
+    """
+    per_author = (
+        uploads.where(F.col("author").isNotNull())
+        .select("author", utc_year(parse_upload_time("upload_date")).alias("year"))
+        .where(F.col("year").isNotNull())
+        .groupBy("author")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    )
+    return (
+        per_author.groupBy("first_year")
+        .agg(
+            F.count(F.lit(1)).alias("new_authors"),
+            F.count_if(F.col("last_year") > F.col("first_year")).alias("returning_authors"),
+        )
+        .withColumn("returning_share", F.lit(100.0) * F.col("returning_authors") / F.col("new_authors"))
+    )

@@ -339,5 +339,10 @@ def pictured_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.pictured_share_by_year(uploads(spark, tables_dir), monuments(spark, tables_dir))
 
 
+def author_retention_by_first_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first contest year: new authors and how many came back in a later year."""
+    return activity.author_retention_by_first_year(uploads(spark, tables_dir))
+
+
 def region_distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.region_distinct_authors_approx(uploads(spark, tables_dir))

@@ -418,6 +418,14 @@ FROM (SELECT 'UA' || substring(f.monument, 1, 2) AS adm1, CAST(year(f.first_uplo
 JOIN (SELECT 'UA' || substring(id, 1, 2) AS code, CAST(count(*) AS BIGINT) AS catalogue_monuments
       FROM (SELECT DISTINCT id FROM monuments WHERE id IS NOT NULL) c GROUP BY 1) c ON c.code = y.adm1"""
 
+AUTHOR_RETENTION_BY_FIRST_YEAR = f"""SELECT first_year, CAST(count(*) AS BIGINT) AS new_authors,
+       CAST(count(*) FILTER (WHERE last_year > first_year) AS BIGINT) AS returning_authors,
+       100.0 * count(*) FILTER (WHERE last_year > first_year) / count(*) AS returning_share
+FROM (SELECT author, CAST(min(year({UPLOAD_TIME})) AS INTEGER) AS first_year,
+             CAST(max(year({UPLOAD_TIME})) AS INTEGER) AS last_year
+      FROM uploads WHERE author IS NOT NULL AND {UPLOAD_TIME} IS NOT NULL GROUP BY author) a
+GROUP BY first_year"""
+
 # Name -> reference SQL, for every batch report that has one. Reports with estimated
 # counts have none: only their row sets and tolerances can be checked.
 REFERENCE_SQL: dict[str, str] = {
@@ -471,4 +479,5 @@ REFERENCE_SQL: dict[str, str] = {
     "upload_coverage_by_region": UPLOAD_COVERAGE_BY_REGION,
     "coverage_by_settlement_type": COVERAGE_BY_SETTLEMENT_TYPE,
     "pictured_share_by_year": PICTURED_SHARE_BY_YEAR,
+    "author_retention_by_first_year": AUTHOR_RETENTION_BY_FIRST_YEAR,
 }

@@ -60,15 +60,16 @@ def start_windowed(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
     """Windowed leaderboard, each window appended once when the watermark closes it.
 
     Rows arriving for a window that is already closed are dropped. Each batch is sorted
-    by count before it is written, like the console view of the leaderboard.
+    by count before it is written; ``preview_rows`` also prints its first rows.
     """
     events = _events(spark, input_dir, max_files_per_trigger)
     board = leaderboards.windowed(events, region_names, window=window, delay=delay, exact=exact)
-    sink = AppendOnce(output_path, order=[F.desc("monuments_pictured")])
+    sink = AppendOnce(output_path, order=[F.desc("monuments_pictured")], preview_rows=preview_rows)
     return _start(board, "append", sink, checkpoint_path, "windowed_leaderboard", available_now, processing_time)
 
 
@@ -82,17 +83,19 @@ def start_cumulative(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
     """Running leaderboard over the whole feed; the table is replaced after each batch.
 
     No watermark: state is never evicted and rows with unreadable times count.
+    ``preview_rows`` prints the first rows of each batch's leaderboard.
     """
     events = _events(spark, input_dir, max_files_per_trigger)
     if exact:
         board = leaderboards.cumulative_exact_stream(events, region_names)
     else:
         board = leaderboards.cumulative(events, region_names, exact=False)
-    sink = ReplaceSnapshot(output_path)
+    sink = ReplaceSnapshot(output_path, preview_rows=preview_rows)
     return _start(board, "complete", sink, checkpoint_path, "cumulative_leaderboard", available_now, processing_time)
 
 

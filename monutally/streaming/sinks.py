@@ -19,15 +19,26 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
+def _preview(rows: DataFrame, n: int) -> None:
+    if n > 0:
+        rows.show(n, truncate=False)
+
+
 class AppendOnce:
-    """Append each micro-batch to a Parquet table exactly once, keyed by batch id."""
+    """Append each micro-batch to a Parquet table exactly once, keyed by batch id.
+
+    ``order`` sorts each batch before it is written; ``preview_rows`` prints that many
+    rows of each batch on the console.
+    """
 
-    def __init__(self, path: str, order: list[Column] | None = None):
+    def __init__(self, path: str, order: list[Column] | None = None, preview_rows: int = 0):
         self.path = path
         self.order = order
+        self.preview_rows = preview_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.orderBy(*self.order) if self.order else batch
+        _preview(rows, self.preview_rows)
         (
             rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -45,15 +56,18 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
 class ReplaceSnapshot:
     """Replace a Parquet table with each micro-batch's full result.
 
-    ``shape`` turns the batch into what is written, for example its first n rows.
-    Readers that open the table during a replacement can see it missing or partly
-    written; readers that need a consistent view read between batches.
+    ``shape`` turns the batch into what is written, for example its first n rows;
+    ``preview_rows`` prints that many rows on the console. Readers that open the table
+    during a replacement can see it missing or partly written; readers that need a
+    consistent view read between batches.
     """
 
-    def __init__(self, path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, path: str, shape: Callable[[DataFrame], DataFrame] | None = None, preview_rows: int = 0):
         self.path = path
         self.shape = shape
+        self.preview_rows = preview_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.shape(batch) if self.shape else batch
+        _preview(rows, self.preview_rows)
         rows.write.mode("overwrite").parquet(self.path)

@@ -121,3 +121,10 @@ def test_windowed_estimate_stream(spark, run_dir):
     rows = read_appended(spark, os.path.join(run_dir, "out")).collect()
     assert [(r.author, r.monuments_pictured) for r in rows] == [("Alice", 3)]
     assert leaderboards.DEFAULT_WINDOW == "31 days"
+
+
+def test_sinks_print_a_preview(spark, run_dir, capsys):
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    AppendOnce(os.path.join(run_dir, "out"), order=[F.desc("v")], preview_rows=1)(batch, 0)
+    printed = capsys.readouterr().out
+    assert "|b  |2  |" in printed and "|a  |" not in printed
