@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from monutally.scheme import LANGUAGES, LEVELS, check_language, check_level
 
 
-def unit_names(places: DataFrame, level: str = "ADM1", lang: str = "EN") -> DataFrame:
+def unit_names(places: DataFrame, level: str = "ADM1", lang: str = "EN", sort_by_code: bool = False) -> DataFrame:
     """Distinct (code, name) pairs of one level in one language.
 
     Pairs compare exactly, so a code spelt two ways gives two rows and a null name is a
-    value of its own.
+    value of its own. ``sort_by_code`` orders the pairs for display; joins do not need it.
     """
     level, lang = check_level(level), check_language(lang)
     prefix = level.lower()
-    return places.select(
+    names = places.select(
         F.col(f"{prefix}_pcode").alias("code"), F.col(f"{prefix}_{lang.lower()}").alias("name")
     ).distinct()
+    return names.orderBy("code", "name") if sort_by_code else names
 
 
 def all_unit_names(places: DataFrame) -> DataFrame:

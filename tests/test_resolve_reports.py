@@ -137,3 +137,13 @@ def test_resolution_rate_counts_each_row_once(spark, tables):
     total = batch.derived_codes(spark, tables).where(F.col("id").isNotNull()).count()
     assert sum(r.catalogue_rows for r in rates) == total
     assert sum(r.catalogue_rows - r.resolved_rows for r in rates) == unresolved
+
+
+def test_country_and_region_names_on_the_tables(spark, tables):
+    places = batch.places(spark, tables)
+    assert [tuple(r) for r in unit_names(places, "ADM0", "EN").collect()] == [("UA", "Ukraine")]
+    assert [tuple(r) for r in unit_names(places, "ADM0", "UK").collect()] == [("UA", "Україна")]
+    codes = [r.code for r in unit_names(places, "ADM1", "EN", sort_by_code=True).collect()]
+    assert codes == sorted(codes) and all(len(c) == 4 and c.startswith("UA") for c in codes)
+    settlements = unit_names(places, "ADM4", "UK").collect()
+    assert all(len(r.code) == 12 for r in settlements)
