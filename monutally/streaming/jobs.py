@@ -16,6 +16,8 @@ State and its growth:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,8 @@ def _start(
     processing_time: str | None,
 ) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint_path)
-    writer = writer.queryName(name)
+    # One checkpoint serves one running query, so its folder name keeps query names unique.
+    writer = writer.queryName(f"{name}:{os.path.basename(checkpoint_path.rstrip('/'))}")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
