@@ -132,3 +132,20 @@ def top_authors_per_region(events: DataFrame, k: int = 10) -> DataFrame:
         "rank", F.rank().over(Window.partitionBy("region").orderBy(F.desc("monuments_pictured")))
     )
     return ranked.where(F.col("rank") <= k).select("region", "author", "monuments_pictured", "rank")
+
+
+def top_monuments_per_region(events: DataFrame, k: int = 10) -> DataFrame:
+    """Per region code, the monuments pictured by the most distinct authors, with rank.
+
+    The empty region is left out and null authors are not counted; ties share a rank, so
+    a region can give more than ``k`` rows. Uploads are totalled per monument before the
+    ranking window, so a popular monument is one row there. Columns: region, monument,
+    authors, uploads, rank.
+    """
+    totals = (
+        events.where(F.col("region") != "")
+        .groupBy("region", "monument")
+        .agg(F.count_distinct("author").alias("authors"), F.count(F.lit(1)).alias("uploads"))
+    )
+    ranked = totals.withColumn("rank", F.rank().over(Window.partitionBy("region").orderBy(F.desc("authors"))))
+    return ranked.where(F.col("rank") <= k).select("region", "monument", "authors", "uploads", "rank")

@@ -299,6 +299,11 @@ def top_authors_per_region(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return leaderboards.top_authors_per_region(upload_events(spark, tables_dir), k)
 
 
+def top_monuments_per_region(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per region code, the monuments pictured by the most distinct authors."""
+    return leaderboards.top_monuments_per_region(upload_events(spark, tables_dir), k)
+
+
 # Activity
 
 

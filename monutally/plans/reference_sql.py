@@ -342,6 +342,13 @@ TOP_AUTHORS_PER_REGION = _with(EVENTS_CTE) + """SELECT region, author, monuments
           FROM events WHERE author IS NOT NULL AND region <> '' GROUP BY region, author) t) r
 WHERE rank <= 10"""
 
+TOP_MONUMENTS_PER_REGION = _with(EVENTS_CTE) + """SELECT region, monument, authors, uploads, rank FROM (
+    SELECT region, monument, authors, uploads,
+           CAST(rank() OVER (PARTITION BY region ORDER BY authors DESC) AS INTEGER) AS rank
+    FROM (SELECT region, monument, CAST(count(DISTINCT author) AS BIGINT) AS authors, CAST(count(*) AS BIGINT) AS uploads
+          FROM events WHERE region <> '' GROUP BY region, monument) t) r
+WHERE rank <= 10"""
+
 # Activity
 
 FIRST_UPLOAD_PER_MONUMENT = _with(EVENTS_CTE) + """SELECT e.monument, f.first_upload_ts,
@@ -480,4 +487,5 @@ REFERENCE_SQL: dict[str, str] = {
     "coverage_by_settlement_type": COVERAGE_BY_SETTLEMENT_TYPE,
     "pictured_share_by_year": PICTURED_SHARE_BY_YEAR,
     "author_retention_by_first_year": AUTHOR_RETENTION_BY_FIRST_YEAR,
+    "top_monuments_per_region": TOP_MONUMENTS_PER_REGION,
 }
