@@ -28,14 +28,26 @@ RECOMMENDED_SETTINGS: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "monutally") -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "monutally",
+    driver_memory: str | None = None,
+) -> SparkSession:
+    """A session with the recommended settings, for local runs and tests.
+
+    In local mode the driver's JVM runs every task, so ``driver_memory`` (for example
+    '8g') is the heap that all of them share; it takes effect only when this call starts
+    the JVM.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -88,3 +88,15 @@ def test_csv_copies_of_the_tables_give_the_same_reports(spark, data_root):
         from_csv = sorted(map(tuple, getattr(batch, report)(spark, copy).collect()), key=repr)
         from_parquet = sorted(map(tuple, getattr(batch, report)(spark, source).collect()), key=repr)
         assert from_csv == from_parquet, report
+
+
+def test_command_line_report_and_coverage_job(spark, data_root, capsys):
+    from monutally.__main__ import main
+
+    tables = os.path.join(data_root, "sf0.001")
+    main(["report", "coverage_top_regions", tables, "--show", "3"])
+    printed = capsys.readouterr().out
+    assert "percentage" in printed and "only showing top 3 rows" in printed
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "resolved")
+    main(["coverage-job", tables, out])
+    assert spark.read.parquet(out).count() == batch.resolved_catalogue(spark, tables).count()
