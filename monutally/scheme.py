@@ -18,7 +18,7 @@ PLACE_NAME_RULES: tuple[tuple[str, str], ...] = (
     ("[[", ""),
     ("]]", ""),
     ("&nbsp;", " "),
-    ("\u00a0", " "),  # no-break space
+    ("\u00a0", " "),  # no-break space, U+00A0 (invisible, so written as an escape)
     ("м.", ""),
     ("місто", ""),
     ("с.", ""),
@@ -33,8 +33,8 @@ PLACE_NAME_RULES: tuple[tuple[str, str], ...] = (
     ("'''", ""),
     ("''", ""),
     (",", ""),
-    ("\u2019", "'"),  # right single quotation mark
-    ("\u201d", "'"),  # right double quotation mark
+    ("’", "'"),  # right single quotation mark, U+2019
+    ("”", "'"),  # right double quotation mark, U+201D
 )
 
 # After the replacements, a name is cut before the first of each of these delimiters,
