@@ -11,7 +11,9 @@ State and its growth:
 - windowed jobs evict a window's state once the watermark passes its end;
 - cumulative jobs keep state for the whole feed; the default estimated counts hold one
   fixed-size sketch per (author, region), the exact ones one entry per distinct
-  (author, region, monument), spread over partitions by its hash.
+  (author, region, monument), spread over partitions by its hash;
+- exact distinct counts never keep a growing set per group: a value is remembered once
+  per (group, value) by streaming deduplication and the group holds counters.
 """
 
 from __future__ import annotations
@@ -163,6 +165,29 @@ def start_deduplicated_events(
     )
 
 
+def _distinct_and_event_counts(events: DataFrame, keys: list, distinct: dict[str, str]) -> DataFrame:
+    """Per ``keys``: events (repeats included) and the distinct non-null values of each
+    column in ``distinct`` (output name -> event column), for a stream.
+
+    Streams cannot count distinct values directly, and a per-group set would grow with
+    the group. Instead each (group, kind, value) is kept once by streaming deduplication,
+    whose state is spread over partitions by hash, and unioned with one untagged row per
+    event; the aggregation then holds only counters per group.
+    """
+    tagged = F.explode(
+        F.array(*[F.struct(F.lit(name).alias("kind"), F.col(column).alias("value")) for name, column in distinct.items()])
+    )
+    firsts = (
+        events.select(*keys, tagged.alias("t"))
+        .select(*keys, "t.kind", "t.value")
+        .where(F.col("value").isNotNull())
+        .dropDuplicates([*keys, "kind", "value"])
+    )
+    every = events.select(*keys, F.lit("events").alias("kind"), F.lit(None).cast("string").alias("value"))
+    counts = [F.count_if(F.col("kind") == name).alias(name) for name in ("events", *distinct)]
+    return firsts.unionByName(every).groupBy(*keys).agg(*counts)
+
+
 def start_region_totals(
     spark: SparkSession,
     input_dir: str,
@@ -172,16 +197,10 @@ def start_region_totals(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running totals per region code: distinct monuments, distinct authors, events.
-
-    The distinct sets are kept per region; their size is bounded by the monuments and
-    authors of one region, and partial aggregation removes repeats before the shuffle.
-    """
+    """Running totals per region code: distinct monuments, distinct authors, events."""
     events = _events(spark, input_dir, max_files_per_trigger)
-    totals = events.groupBy("region").agg(
-        F.size(F.collect_set("monument")).cast("long").alias("monuments"),
-        F.size(F.collect_set("author")).cast("long").alias("authors"),
-        F.count(F.lit(1)).alias("events"),
+    totals = _distinct_and_event_counts(events, ["region"], {"monuments": "monument", "authors": "author"}).select(
+        "region", "monuments", "authors", "events"
     )
     return _start(
         totals, "complete", ReplaceSnapshot(output_path), checkpoint_path, "region_totals", available_now, processing_time
@@ -204,10 +223,10 @@ def start_daily_uploads(
         _events(spark, input_dir, max_files_per_trigger)
         .where(F.col("upload_date_ts").isNotNull())
         .withWatermark("upload_date_ts", delay)
+        .withColumn("window", F.window("upload_date_ts", "1 day"))
     )
-    daily = events.groupBy(F.window("upload_date_ts", "1 day").alias("window"), "region").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("monument")).cast("long").alias("monuments"),
+    daily = _distinct_and_event_counts(events, ["window", "region"], {"monuments": "monument"}).select(
+        "window", "region", "events", "monuments"
     )
     return _start(
         daily, "append", AppendOnce(output_path), checkpoint_path, "daily_uploads", available_now, processing_time
