@@ -128,3 +128,24 @@ def test_sinks_print_a_preview(spark, run_dir, capsys):
     AppendOnce(os.path.join(run_dir, "out"), order=[F.desc("v")], preview_rows=1)(batch, 0)
     printed = capsys.readouterr().out
     assert "|b  |2  |" in printed and "|a  |" not in printed
+
+
+def test_region_totals_and_daily_uploads(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    rows_a = [
+        ("Alice", "2022-10-01T10:00:00Z", "14-101-0001;14-101-0001"),
+        (None, "2022-10-01T11:00:00Z", "14-101-0002; 15-101-0001"),
+    ]
+    rows_b = [("alice", "2022-10-03T10:00:00Z", "14-101-0001"), ("Bob", "junk", "15-101-0001")]
+    out, chk = os.path.join(run_dir, "totals"), os.path.join(run_dir, "chk")
+    write_feed(feed, "a.csv", rows_a, 1000)
+    drain(jobs.start_region_totals(spark, feed, out, chk))
+    write_feed(feed, "b.csv", rows_b, 2000)
+    drain(jobs.start_region_totals(spark, feed, out, chk))
+    totals = {r.region: (r.monuments, r.authors, r.events) for r in spark.read.parquet(out).collect()}
+    assert totals == {"14": (2, 2, 4), "": (1, 0, 1), "15": (1, 1, 1)}
+
+    daily_out, daily_chk = os.path.join(run_dir, "daily"), os.path.join(run_dir, "daily-chk")
+    drain(jobs.start_daily_uploads(spark, feed, daily_out, daily_chk))
+    daily = {(r.window.start, r.region): (r.events, r.monuments) for r in read_appended(spark, daily_out).collect()}
+    assert daily == {(dt.datetime(2022, 10, 1), "14"): (3, 2), (dt.datetime(2022, 10, 1), ""): (1, 1)}
