@@ -19,6 +19,7 @@ State and its growth:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,15 +67,18 @@ def start_windowed(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     preview_rows: int = 0,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Windowed leaderboard, each window appended once when the watermark closes it.
 
     Rows arriving for a window that is already closed are dropped. Each batch is sorted
-    by count before it is written; ``preview_rows`` also prints its first rows.
+    by count before it is written; ``preview_rows`` also prints its first rows. ``sink``
+    replaces the default append sink on ``output_path`` with another batch function.
     """
     events = _events(spark, input_dir, max_files_per_trigger)
     board = leaderboards.windowed(events, region_names, window=window, delay=delay, exact=exact)
-    sink = AppendOnce(output_path, order=[F.desc("monuments_pictured")], preview_rows=preview_rows)
+    if sink is None:
+        sink = AppendOnce(output_path, order=[F.desc("monuments_pictured")], preview_rows=preview_rows)
     return _start(board, "append", sink, checkpoint_path, "windowed_leaderboard", available_now, processing_time)
 
 
