@@ -117,35 +117,49 @@ def leaderboard_top_n(leaderboard: DataFrame, n: int = 20) -> DataFrame:
     return leaderboard.orderBy(*order).limit(n).select("author", "region_name", "monuments_pictured")
 
 
+def top_k_with_ties(totals: DataFrame, group: str, measure: str, k: int) -> DataFrame:
+    """Rows of ``totals`` whose rank within ``group`` by ``measure`` (descending) is at most
+    ``k``, with ``rank`` = 1 + the number of rows of the group with a larger measure.
+
+    The ranking runs on the histogram of measure values per group, which has one row per
+    distinct value however many rows share it, so no task sorts a whole large group; the
+    ranks up to ``k`` are then joined back to the rows.
+    """
+    histogram = totals.groupBy(group, measure).agg(F.count(F.lit(1)).alias("_rows"))
+    larger = Window.partitionBy(group).orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        histogram.withColumn("rank", (F.coalesce(F.sum("_rows").over(larger), F.lit(0)) + 1).cast("int"))
+        .where(F.col("rank") <= k)
+        .drop("_rows")
+    )
+    return totals.join(ranks, [group, measure], "inner")
+
+
 def top_authors_per_region(events: DataFrame, k: int = 10) -> DataFrame:
     """Per region code, authors ranked by distinct monuments; ties share a rank.
 
-    Null authors and the empty region are left out. After the aggregation a region has
-    one row per author, so the ranking window holds authors, not uploads.
+    Null authors and the empty region are left out.
     """
     totals = (
         events.where(F.col("author").isNotNull() & (F.col("region") != ""))
         .groupBy("region", "author")
         .agg(F.count_distinct("monument").alias("monuments_pictured"))
     )
-    ranked = totals.withColumn(
-        "rank", F.rank().over(Window.partitionBy("region").orderBy(F.desc("monuments_pictured")))
+    return top_k_with_ties(totals, "region", "monuments_pictured", k).select(
+        "region", "author", "monuments_pictured", "rank"
     )
-    return ranked.where(F.col("rank") <= k).select("region", "author", "monuments_pictured", "rank")
 
 
 def top_monuments_per_region(events: DataFrame, k: int = 10) -> DataFrame:
     """Per region code, the monuments pictured by the most distinct authors, with rank.
 
     The empty region is left out and null authors are not counted; ties share a rank, so
-    a region can give more than ``k`` rows. Uploads are totalled per monument before the
-    ranking window, so a popular monument is one row there. Columns: region, monument,
-    authors, uploads, rank.
+    a region can give more than ``k`` rows. Columns: region, monument, authors, uploads,
+    rank.
     """
     totals = (
         events.where(F.col("region") != "")
         .groupBy("region", "monument")
         .agg(F.count_distinct("author").alias("authors"), F.count(F.lit(1)).alias("uploads"))
     )
-    ranked = totals.withColumn("rank", F.rank().over(Window.partitionBy("region").orderBy(F.desc("authors"))))
-    return ranked.where(F.col("rank") <= k).select("region", "monument", "authors", "uploads", "rank")
+    return top_k_with_ties(totals, "region", "authors", k).select("region", "monument", "authors", "uploads", "rank")
