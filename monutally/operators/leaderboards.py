@@ -163,3 +163,11 @@ def top_monuments_per_region(events: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.count_distinct("author").alias("authors"), F.count(F.lit(1)).alias("uploads"))
     )
     return top_k_with_ties(totals, "region", "authors", k).select("region", "monument", "authors", "uploads", "rank")
+
+
+def top_n_per_window(board: DataFrame, n: int = 3) -> DataFrame:
+    """Rows of a windowed leaderboard whose rank within their window by count is at
+    most ``n``; ties share a rank. Columns: window, rank, author, region_name,
+    monuments_pictured."""
+    ranked = top_k_with_ties(board, "window", "monuments_pictured", n)
+    return ranked.select("window", "rank", "author", "region_name", "monuments_pictured")

@@ -8,6 +8,7 @@ from monutally.streaming.jobs import (
     start_region_totals,
     start_top_n,
     start_windowed,
+    start_windowed_top_n,
 )
 from monutally.streaming.sinks import AppendOnce, ReplaceSnapshot, read_appended
 
@@ -22,4 +23,5 @@ __all__ = [
     "start_region_totals",
     "start_top_n",
     "start_windowed",
+    "start_windowed_top_n",
 ]

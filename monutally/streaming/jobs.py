@@ -82,6 +82,43 @@ def start_windowed(
     return _start(board, "append", sink, checkpoint_path, "windowed_leaderboard", available_now, processing_time)
 
 
+def start_windowed_top_n(
+    spark: SparkSession,
+    input_dir: str,
+    region_names: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    n: int = 3,
+    window: str = leaderboards.DEFAULT_WINDOW,
+    delay: str = leaderboards.DEFAULT_DELAY,
+    exact: bool = True,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The first ``n`` ranks of each closed window of the windowed leaderboard, appended
+    once per window. Each batch holds whole windows, so ranking a batch ranks its windows."""
+    sink = AppendOnce(
+        output_path,
+        order=[F.col("window.start"), F.col("rank")],
+        shape=lambda batch: leaderboards.top_n_per_window(batch, n),
+    )
+    return start_windowed(
+        spark,
+        input_dir,
+        region_names,
+        output_path,
+        checkpoint_path,
+        window=window,
+        delay=delay,
+        exact=exact,
+        available_now=available_now,
+        processing_time=processing_time,
+        max_files_per_trigger=max_files_per_trigger,
+        sink=sink,
+    )
+
+
 def start_cumulative(
     spark: SparkSession,
     input_dir: str,

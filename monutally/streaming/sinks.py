@@ -27,17 +27,26 @@ def _preview(rows: DataFrame, n: int) -> None:
 class AppendOnce:
     """Append each micro-batch to a Parquet table exactly once, keyed by batch id.
 
-    ``order`` sorts each batch before it is written; ``preview_rows`` prints that many
-    rows of each batch on the console.
+    ``shape`` turns the batch into what is written (for example the first ranks of
+    each window); ``order`` sorts it before it is written; ``preview_rows`` prints that
+    many rows of each batch on the console.
     """
 
-    def __init__(self, path: str, order: list[Column] | None = None, preview_rows: int = 0):
+    def __init__(
+        self,
+        path: str,
+        order: list[Column] | None = None,
+        preview_rows: int = 0,
+        shape: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.path = path
         self.order = order
         self.preview_rows = preview_rows
+        self.shape = shape
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.orderBy(*self.order) if self.order else batch
+        rows = self.shape(batch) if self.shape else batch
+        rows = rows.orderBy(*self.order) if self.order else rows
         _preview(rows, self.preview_rows)
         (
             rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))

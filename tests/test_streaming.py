@@ -149,3 +149,23 @@ def test_region_totals_and_daily_uploads(spark, run_dir):
     drain(jobs.start_daily_uploads(spark, feed, daily_out, daily_chk))
     daily = {(r.window.start, r.region): (r.events, r.monuments) for r in read_appended(spark, daily_out).collect()}
     assert daily == {(dt.datetime(2022, 10, 1), "14"): (3, 2), (dt.datetime(2022, 10, 1), ""): (1, 1)}
+
+
+def test_windowed_top_n_shares_ranks(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    rows = [
+        ("A", "2022-10-01T10:00:00Z", "m1;m2"),
+        ("B", "2022-10-01T10:01:00Z", "m1;m3"),
+        ("C", "2022-10-01T10:02:00Z", "m4"),
+        ("Sentinel", "2022-10-01T10:30:00Z", "m9"),
+    ]
+    write_feed(feed, "1.csv", rows, 1000)
+    names = spark.createDataFrame([], NAMES)
+    out = os.path.join(run_dir, "out")
+    drain(
+        jobs.start_windowed_top_n(
+            spark, feed, names, out, os.path.join(run_dir, "chk"), n=1, window="10 minutes", delay="2 minutes"
+        )
+    )
+    got = sorted((r.rank, r.author, r.monuments_pictured) for r in read_appended(spark, out).collect())
+    assert got == [(1, "A", 2), (1, "B", 2)]
