@@ -48,19 +48,23 @@ def read_table(
 ) -> DataFrame:
     """Read a table by column name, every column as text except ``keep_types``.
 
-    ``fmt`` is 'csv' or 'parquet'; by default a path ending in .csv is CSV.
+    ``fmt`` is 'csv' or 'parquet'; by default a path ending in .csv is CSV. In CSV the
+    ``keep_types`` columns (matched case-insensitively) are read as doubles, and a value
+    that is not a number becomes null instead of failing the read.
     """
     fmt = fmt or _detect_format(path)
+    numeric = {c.lower() for c in keep_types}
     if fmt == "csv":
         df = spark.read.options(**{**CSV_OPTIONS, **(csv_options or {})}, inferSchema="false").csv(path)
         return df.select(
-            *[F.col(c).cast("double").alias(c) if c in keep_types else F.col(c) for c in df.columns]
+            *[F.col(c).try_cast("double").alias(c) if c.lower() in numeric else F.col(c) for c in df.columns]
         )
     if fmt == "parquet":
         df = spark.read.parquet(path)
+        types = dict(df.dtypes)
         return df.select(
             *[
-                F.col(c) if c in keep_types or dict(df.dtypes)[c] == "string" else F.col(c).cast("string").alias(c)
+                F.col(c) if c.lower() in numeric or types[c] == "string" else F.col(c).cast("string").alias(c)
                 for c in df.columns
             ]
         )
