@@ -86,8 +86,9 @@ def merge_upload_times(spark: SparkSession, table_path: str, uploads_slice: Data
     is inserted. The table is a Parquet folder partitioned by ``version``: a merge
     writes the merged content as the next version and readers take the latest one, so a
     reader never sees a half-written merge, and a merge that fails before it finishes
-    can be re-run. Merging the same slice again gives the same content. Returns the
-    version written.
+    can be re-run. Merging the same slice again gives the same content. One merge runs at
+    a time per table: two concurrent merges would both write the same next version.
+    Returns the version written.
     """
     bounds = upload_time_bounds(uploads_slice)
     try:
