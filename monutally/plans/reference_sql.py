@@ -179,7 +179,7 @@ FROM (SELECT adm1, CAST(count(*) AS BIGINT) AS count FROM resolved WHERE image I
 JOIN adm1_names n ON t.adm1 = n.code
 ORDER BY t.count DESC"""
 
-COVERAGE_BY_REGION = _RESOLVED_EN + """SELECT n.code, n.name, t."all", t.part, 100.0 * t.part / t."all" AS percentage
+COVERAGE_BY_REGION = _RESOLVED_EN + """SELECT n.code, n.name, t."all", t.part, CAST(100.0 AS DOUBLE) * t.part / t."all" AS percentage
 FROM (SELECT adm1, CAST(count(*) AS BIGINT) AS "all", CAST(count(image) AS BIGINT) AS part FROM resolved GROUP BY adm1) t
 JOIN adm1_names n ON t.adm1 = n.code
 ORDER BY percentage DESC"""
@@ -217,7 +217,7 @@ COVERAGE_BY_UNIT = (
         resolved_cte("UK").replace("resolved AS", "resolved_uk AS"),
         "names AS (" + UNIT_NAMES + ")",
     )
-    + f"""SELECT t.level, t.lang, t.code, n.name, t."all", t.part, 100.0 * t.part / t."all" AS percentage
+    + f"""SELECT t.level, t.lang, t.code, n.name, t."all", t.part, CAST(100.0 AS DOUBLE) * t.part / t."all" AS percentage
 FROM ({_coverage_unit_block('EN')} UNION ALL {_coverage_unit_block('UK')}) t
 JOIN names n ON n.level = t.level AND n.lang = t.lang AND n.code = t.code"""
 )
@@ -225,7 +225,7 @@ JOIN names n ON n.level = t.level AND n.lang = t.lang AND n.code = t.code"""
 RESOLUTION_RATE_BY_REGION = _with(CODES_CTE, PROFILE_CTE, STATUS_CTE) + f"""SELECT adm1,
        CAST(count(*) AS BIGINT) AS catalogue_rows,
        CAST(count(*) FILTER (WHERE ({STATUS_REASON}) IS NULL) AS BIGINT) AS resolved_rows,
-       100.0 * count(*) FILTER (WHERE ({STATUS_REASON}) IS NULL) / count(*) AS share
+       CAST(100.0 AS DOUBLE) * count(*) FILTER (WHERE ({STATUS_REASON}) IS NULL) / count(*) AS share
 FROM status WHERE id IS NOT NULL GROUP BY adm1"""
 
 UNRESOLVED_MONUMENTS = _with(CODES_CTE, PROFILE_CTE, STATUS_CTE) + f"""SELECT id, municipality, cleaned, reason
@@ -403,19 +403,19 @@ FROM events WHERE upload_date_ts IS NOT NULL GROUP BY 1, 2"""
 UPLOAD_COVERAGE_BY_REGION = _with(EVENTS_CTE) + """SELECT 'UA' || substring(id, 1, 2) AS adm1,
        CAST(count(*) AS BIGINT) AS monuments,
        CAST(count(*) FILTER (WHERE id IN (SELECT monument FROM events)) AS BIGINT) AS uploaded,
-       100.0 * count(*) FILTER (WHERE id IN (SELECT monument FROM events)) / count(*) AS share
+       CAST(100.0 AS DOUBLE) * count(*) FILTER (WHERE id IN (SELECT monument FROM events)) / count(*) AS share
 FROM (SELECT DISTINCT id FROM monuments WHERE id IS NOT NULL) c GROUP BY 1"""
 
 COVERAGE_BY_SETTLEMENT_TYPE = _with(CODES_CTE, CLEANED_CTE, PROFILE_CTE, MATCHES_CTE) + """SELECT m.adm1,
        p.settlement_type, CAST(count(*) AS BIGINT) AS "all", CAST(count(m.image) AS BIGINT) AS part,
-       100.0 * count(m.image) / count(*) AS percentage
+       CAST(100.0 AS DOUBLE) * count(m.image) / count(*) AS percentage
 FROM matches m JOIN places p ON p.adm4_pcode = substring(m.katotth, 1, 12)
 GROUP BY 1, 2"""
 
 PICTURED_SHARE_BY_YEAR = _with(EVENTS_CTE) + """SELECT adm1, year, new_monuments,
        CAST(sum(new_monuments) OVER (PARTITION BY adm1 ORDER BY year) AS BIGINT) AS pictured_to_date,
        catalogue_monuments,
-       100.0 * sum(new_monuments) OVER (PARTITION BY adm1 ORDER BY year) / catalogue_monuments AS share_to_date
+       CAST(100.0 AS DOUBLE) * sum(new_monuments) OVER (PARTITION BY adm1 ORDER BY year) / catalogue_monuments AS share_to_date
 FROM (SELECT 'UA' || substring(f.monument, 1, 2) AS adm1, CAST(year(f.first_upload_ts) AS INTEGER) AS year,
              CAST(count(*) AS BIGINT) AS new_monuments
       FROM (SELECT monument, min(upload_date_ts) AS first_upload_ts FROM events WHERE upload_date_ts IS NOT NULL
@@ -427,7 +427,7 @@ JOIN (SELECT 'UA' || substring(id, 1, 2) AS code, CAST(count(*) AS BIGINT) AS ca
 
 AUTHOR_RETENTION_BY_FIRST_YEAR = f"""SELECT first_year, CAST(count(*) AS BIGINT) AS new_authors,
        CAST(count(*) FILTER (WHERE last_year > first_year) AS BIGINT) AS returning_authors,
-       100.0 * count(*) FILTER (WHERE last_year > first_year) / count(*) AS returning_share
+       CAST(100.0 AS DOUBLE) * count(*) FILTER (WHERE last_year > first_year) / count(*) AS returning_share
 FROM (SELECT author, CAST(min(year({UPLOAD_TIME})) AS INTEGER) AS first_year,
              CAST(max(year({UPLOAD_TIME})) AS INTEGER) AS last_year
       FROM uploads WHERE author IS NOT NULL AND {UPLOAD_TIME} IS NOT NULL GROUP BY author) a
