@@ -1,6 +1,7 @@
 """Command line: run a named report, the coverage job, or a streaming job.
 
     python -m monutally report coverage_by_region TABLES_DIR [--out PATH] [--show N]
+    python -m monutally unit-report count|pictured|coverage TABLES_DIR [--level ADM2] [--lang UK]
     python -m monutally coverage-job TABLES_DIR RESOLVED_OUT [--level ADM1] [--lang EN]
     python -m monutally stream windowed|cumulative INPUT_DIR PLACES OUT CHECKPOINT [--exact] [--every '1 minute']
 
@@ -15,6 +16,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from monutally.operators import reports
 from monutally.operators.gazetteer import unit_names
 from monutally.plans import batch, jobs
 from monutally.session import RECOMMENDED_SETTINGS
@@ -49,6 +51,14 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--out", help="write the report as Parquet here (fails if it exists)")
     report.add_argument("--show", type=int, default=20, help="rows to print when not writing")
 
+    unit = sub.add_parser("unit-report", help="resolved monuments per unit at any level, in either language")
+    unit.add_argument("measure", choices=["count", "pictured", "coverage"])
+    unit.add_argument("tables_dir")
+    unit.add_argument("--level", default="ADM1")
+    unit.add_argument("--lang", default="EN")
+    unit.add_argument("--out", help="write the report as Parquet here (fails if it exists)")
+    unit.add_argument("--show", type=int, default=30)
+
     coverage = sub.add_parser("coverage-job", help="resolve the catalogue, write it, print coverage")
     coverage.add_argument("tables_dir")
     coverage.add_argument("resolved_out")
@@ -75,6 +85,17 @@ def main(argv: list[str] | None = None) -> None:
             write_table(df, args.out)
         else:
             df.show(args.show, truncate=False)
+    elif args.command == "unit-report":
+        resolved = batch.resolved_catalogue(spark, args.tables_dir, args.lang)
+        places = batch.places(spark, args.tables_dir)
+        if args.measure == "coverage":
+            df = reports.coverage_by_unit(resolved, places, args.level, args.lang)
+        else:
+            df = reports.count_by_unit(resolved, places, args.level, args.lang, pictured_only=args.measure == "pictured")
+        if args.out:
+            write_table(df, args.out)
+        else:
+            df.show(args.show, truncate=False)
     elif args.command == "coverage-job":
         report_df = jobs.coverage_job(
             spark,

@@ -97,6 +97,9 @@ def test_command_line_report_and_coverage_job(spark, data_root, capsys):
     main(["report", "coverage_top_regions", tables, "--show", "3"])
     printed = capsys.readouterr().out
     assert "percentage" in printed and "only showing top 3 rows" in printed
+    report_out = os.path.join(tempfile.mkdtemp(prefix="run-"), "adm2")
+    main(["unit-report", "pictured", tables, "--level", "ADM2", "--lang", "UK", "--out", report_out])
+    assert all(len(r.code) == 6 for r in spark.read.parquet(report_out).collect())
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "resolved")
     main(["coverage-job", tables, out])
     assert spark.read.parquet(out).count() == batch.resolved_catalogue(spark, tables).count()
