@@ -64,6 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     coverage.add_argument("resolved_out")
     coverage.add_argument("--level", default="ADM1")
     coverage.add_argument("--lang", default="EN")
+    coverage.add_argument("--partition-by", nargs="*", default=[], help="columns to partition the written table by")
 
     stream = sub.add_parser("stream", help="run a leaderboard stream over a folder of upload CSV files")
     stream.add_argument("kind", choices=["windowed", "cumulative"])
@@ -105,6 +106,7 @@ def main(argv: list[str] | None = None) -> None:
             args.resolved_out,
             level=args.level,
             lang=args.lang,
+            partition_by=tuple(args.partition_by),
         )
         report_df.show(30, truncate=False)
     else:

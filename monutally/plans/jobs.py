@@ -28,15 +28,25 @@ def coverage_job(
     level: str = "ADM1",
     lang: str = "EN",
     scheme: CodeScheme = DEFAULT_SCHEME,
+    partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Resolve the catalogue, write it to ``resolved_path`` (failing if it exists), and
-    return picture coverage per unit computed from the written table."""
+    return picture coverage per unit computed from the written table.
+
+    ``partition_by`` (for example ``("adm1",)``) partitions the written table so that
+    later reads of a few units skip the rest.
+    """
     resolved = resolve.resolve_places(monuments, code_map, places, lang, scheme)
-    write_table(resolved, resolved_path, mode="errorifexists")
-    written = spark.read.parquet(resolved_path)
+    write_table(resolved, resolved_path, mode="errorifexists", partition_by=partition_by)
+    written = read_resolved(spark, resolved_path)
     return reports.coverage_by_unit(written, places, level, lang, scheme)
 
 
+def read_resolved(spark: SparkSession, path: str) -> DataFrame:
+    """A written resolved catalogue with its columns in their usual order, partitioned or not."""
+    return spark.read.parquet(path).select(*resolve.RESOLVED_COLUMNS)
+
+
 def catalogue_ingest(
     spark: SparkSession, monuments: DataFrame, output_path: str, scheme: CodeScheme = DEFAULT_SCHEME
 ) -> DataFrame:

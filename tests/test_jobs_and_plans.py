@@ -27,6 +27,19 @@ def test_coverage_job_writes_then_refuses_to_overwrite(spark, tables):
         jobs.coverage_job(spark, *args, resolved_path=path)
 
 
+def test_coverage_job_partitioned_output_gives_the_same_rows(spark, tables):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "resolved")
+    args = (batch.monuments(spark, tables), batch.code_map(spark, tables), batch.places(spark, tables))
+    report = jobs.coverage_job(spark, *args, resolved_path=path, partition_by=("adm1",))
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, batch.coverage_by_region(spark, tables).collect()))
+    written = jobs.read_resolved(spark, path)
+    assert written.columns == list(batch.resolved_catalogue(spark, tables).columns)
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(
+        map(tuple, batch.resolved_catalogue(spark, tables).collect()), key=repr
+    )
+    assert any(name.startswith("adm1=") for name in os.listdir(path))
+
+
 def test_crosswalk_keys_job_splits_profile(spark, tables):
     base = tempfile.mkdtemp(prefix="run-")
     unique = jobs.crosswalk_keys_job(
