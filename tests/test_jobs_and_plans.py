@@ -116,3 +116,32 @@ def test_command_line_report_and_coverage_job(spark, data_root, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "resolved")
     main(["coverage-job", tables, out])
     assert spark.read.parquet(out).count() == batch.resolved_catalogue(spark, tables).count()
+
+
+def test_bounded_broadcast_only_below_its_bound(spark):
+    from monutally.operators.broadcast import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    assert "broadcast" in bounded_broadcast(small, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in bounded_broadcast(big, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_command_line_stream(spark, data_root):
+    from monutally.__main__ import main
+
+    base = tempfile.mkdtemp(prefix="run-")
+    feed = os.path.join(base, "in")
+    os.makedirs(feed)
+    header = ",".join(UPLOAD_COLUMNS)
+    lines = [
+        ",".join(["t1", "Alice", "2022-10-01T10:00:00Z", "14-101-0001"] + [""] * 11),
+        ",".join(["t2", "Bob", "2022-12-01T10:00:00Z", "14-101-0002"] + [""] * 11),
+    ]
+    with open(os.path.join(feed, "a.csv"), "w", encoding="utf-8") as f:
+        f.write(header + "\n" + "\n".join(lines) + "\n")
+    places = os.path.join(data_root, "sf0.001", "places.parquet")
+    out = os.path.join(base, "out")
+    main(["stream", "windowed", feed, places, out, os.path.join(base, "chk"), "--exact", "--preview", "0"])
+    rows = spark.read.parquet(out).collect()
+    assert [(r.author, r.monuments_pictured) for r in rows] == [("Alice", 1)]
