@@ -55,19 +55,33 @@ def build_session(
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (a Spark Connect client)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    context = _context(spark)
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir``, set here only for local sessions."""
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or (context.getCheckpointDir() if context else None)
     if configured:
         return configured.removeprefix("file:")
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder before running jobs on a cluster")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="monutally-"))
-    return spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    path = tempfile.mkdtemp(prefix="monutally-")
+    if context is not None:
+        context.setCheckpointDir(path)
+        return context.getCheckpointDir().removeprefix("file:")
+    return path
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
