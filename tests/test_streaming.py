@@ -169,3 +169,21 @@ def test_windowed_top_n_shares_ranks(spark, run_dir):
     )
     got = sorted((r.rank, r.author, r.monuments_pictured) for r in read_appended(spark, out).collect())
     assert got == [(1, "A", 2), (1, "B", 2)]
+
+
+def test_feed_with_quotes_and_line_breaks_in_titles(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    os.makedirs(feed)
+    # Made-up title with a comma, doubled quotes and a line break inside one quoted field.
+    title = '"File:Church, ""old""\nview.jpg"'
+    values = [title, "Alice", "2022-10-01T10:00:00Z", "14-101-0001;14-101-0002"] + [""] * (len(UPLOAD_COLUMNS) - 4)
+    path = os.path.join(feed, "a.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(",".join(UPLOAD_COLUMNS) + "\n" + ",".join(values) + "\n")
+    out, chk = os.path.join(run_dir, "out"), os.path.join(run_dir, "chk")
+    drain(jobs.start_ingest(spark, feed, out, chk))
+    events = sorted((r.author, r.monument, r.region, r.upload_date_ts) for r in read_appended(spark, out).collect())
+    assert events == [
+        ("Alice", "14-101-0001", "14", dt.datetime(2022, 10, 1, 10)),
+        ("Alice", "14-101-0002", "14", dt.datetime(2022, 10, 1, 10)),
+    ]
