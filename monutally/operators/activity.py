@@ -181,3 +181,67 @@ def author_retention_by_first_year(uploads: DataFrame) -> DataFrame:
         )
         .withColumn("returning_share", F.lit(100.0) * F.col("returning_authors") / F.col("new_authors"))
     )
+
+
+# The contest runs through September each year.
+CONTEST_MONTH = 9
+
+
+def contest_month_progress(uploads: DataFrame, monuments: DataFrame) -> DataFrame:
+    """Per contest year and each UTC day of the contest month: catalogue monuments first
+    uploaded that month on that day, pictured so far in that month, and the share of the
+    catalogue pictured so far.
+
+    Only uploads with a readable time in the contest month count, and only monuments that
+    are catalogue ids. Every day of the month of a year with such uploads appears, with 0
+    on quiet days. Columns: year, day, new_monuments, pictured_so_far,
+    catalogue_monuments, share_so_far.
+    """
+    ids = catalogue_ids(monuments)
+    catalogue_size = ids.select(F.count(F.lit(1))).scalar()
+    in_month = (
+        upload_events(uploads)
+        .where(F.col("upload_date_ts").isNotNull())
+        .withColumn("day", utc_date("upload_date_ts"))
+        .where(F.month("day") == CONTEST_MONTH)
+        .join(ids, F.col("monument") == F.col("catalogue_id"), "left_semi")
+    )
+    firsts = in_month.groupBy(F.year("day").alias("year"), "monument").agg(F.min("day").alias("day"))
+    new_per_day = firsts.groupBy("year", "day").agg(F.count(F.lit(1)).alias("new_monuments"))
+    calendar = (
+        new_per_day.select("year")
+        .distinct()
+        .select(
+            "year",
+            F.explode(
+                F.sequence(
+                    F.make_date("year", F.lit(CONTEST_MONTH), F.lit(1)),
+                    F.last_day(F.make_date("year", F.lit(CONTEST_MONTH), F.lit(1))),
+                )
+            ).alias("day"),
+        )
+    )
+    so_far = Window.partitionBy("year").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = (
+        calendar.join(new_per_day, ["year", "day"], "left")
+        .withColumn("new_monuments", F.coalesce("new_monuments", F.lit(0).cast("long")))
+        .withColumn("pictured_so_far", F.sum("new_monuments").over(so_far))
+    )
+    return (
+        daily.withColumn("catalogue_monuments", catalogue_size)
+        .withColumn("share_so_far", F.lit(100.0) * F.col("pictured_so_far") / F.col("catalogue_monuments"))
+        .select("year", "day", "new_monuments", "pictured_so_far", "catalogue_monuments", "share_so_far")
+    )
+
+
+def settlement_gaps(resolved: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per resolved settlement (code and name): distinct monuments, and how many of them
+    have no upload at all in the feed (ids compared exactly). Columns: adm4,
+    municipality, monuments, without_upload."""
+    uploaded = upload_events(uploads).select(F.col("monument").alias("uploaded_id")).distinct()
+    flagged = resolved.select("adm4", "municipality", "id").distinct().join(
+        uploaded, F.col("id") == F.col("uploaded_id"), "left"
+    )
+    return flagged.groupBy("adm4", "municipality").agg(
+        F.count(F.lit(1)).alias("monuments"), F.count_if(F.col("uploaded_id").isNull()).alias("without_upload")
+    )

@@ -349,5 +349,15 @@ def author_retention_by_first_year(spark: SparkSession, tables_dir: str) -> Data
     return activity.author_retention_by_first_year(uploads(spark, tables_dir))
 
 
+def contest_month_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contest year and day of September: monuments pictured so far and the share."""
+    return activity.contest_month_progress(uploads(spark, tables_dir), monuments(spark, tables_dir))
+
+
+def settlement_gaps(spark: SparkSession, tables_dir: str, lang: str = "UK") -> DataFrame:
+    """Per resolved settlement: monuments, and those with no upload at all in the feed."""
+    return activity.settlement_gaps(resolved_catalogue(spark, tables_dir, lang), uploads(spark, tables_dir))
+
+
 def region_distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.region_distinct_authors_approx(uploads(spark, tables_dir))

@@ -433,6 +433,35 @@ FROM (SELECT author, CAST(min(year({UPLOAD_TIME})) AS INTEGER) AS first_year,
       FROM uploads WHERE author IS NOT NULL AND {UPLOAD_TIME} IS NOT NULL GROUP BY author) a
 GROUP BY first_year"""
 
+CONTEST_MONTH_PROGRESS = _with(
+    EVENTS_CTE,
+    """firsts AS (
+    SELECT CAST(year(upload_date_ts) AS INTEGER) AS year, monument, min(CAST(upload_date_ts AS DATE)) AS day
+    FROM events
+    WHERE upload_date_ts IS NOT NULL AND month(upload_date_ts) = 9
+      AND monument IN (SELECT id FROM monuments WHERE id IS NOT NULL)
+    GROUP BY 1, 2
+)""",
+    """calendar AS (
+    SELECT y.year, CAST(d.day AS DATE) AS day
+    FROM (SELECT DISTINCT year FROM firsts) y,
+         generate_series(make_date(y.year, 9, 1), make_date(y.year, 9, 30), INTERVAL 1 day) d(day)
+)""",
+) + """SELECT c.year, c.day, CAST(coalesce(n.new_monuments, 0) AS BIGINT) AS new_monuments,
+       CAST(sum(coalesce(n.new_monuments, 0)) OVER (PARTITION BY c.year ORDER BY c.day) AS BIGINT) AS pictured_so_far,
+       (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM monuments) AS catalogue_monuments,
+       CAST(100.0 AS DOUBLE) * sum(coalesce(n.new_monuments, 0)) OVER (PARTITION BY c.year ORDER BY c.day)
+           / (SELECT count(DISTINCT id) FROM monuments) AS share_so_far
+FROM calendar c LEFT JOIN (SELECT year, day, count(*) AS new_monuments FROM firsts GROUP BY 1, 2) n
+  ON n.year = c.year AND n.day = c.day"""
+
+SETTLEMENT_GAPS = _with(CODES_CTE, CLEANED_CTE, PROFILE_CTE, MATCHES_CTE, resolved_cte("UK"), EVENTS_CTE) + (
+    """SELECT adm4, municipality, CAST(count(*) AS BIGINT) AS monuments,
+       CAST(count(*) FILTER (WHERE id NOT IN (SELECT monument FROM events)) AS BIGINT) AS without_upload
+FROM (SELECT DISTINCT adm4, municipality, id FROM resolved) r
+GROUP BY adm4, municipality"""
+)
+
 # Name -> reference SQL, for every batch report that has one. Reports with estimated
 # counts have none: only their row sets and tolerances can be checked.
 REFERENCE_SQL: dict[str, str] = {
@@ -488,4 +517,6 @@ REFERENCE_SQL: dict[str, str] = {
     "pictured_share_by_year": PICTURED_SHARE_BY_YEAR,
     "author_retention_by_first_year": AUTHOR_RETENTION_BY_FIRST_YEAR,
     "top_monuments_per_region": TOP_MONUMENTS_PER_REGION,
+    "contest_month_progress": CONTEST_MONTH_PROGRESS,
+    "settlement_gaps": SETTLEMENT_GAPS,
 }
