@@ -29,11 +29,10 @@ def upload_events(uploads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     upload_date_ts. A null or empty id list gives no row; an unreadable date gives a null
     time and the row is kept.
     """
-    return uploads.select(
-        *keep,
-        "author",
-        F.explode(listed_ids("monument_id")).alias("monument"),
-        parse_upload_time("upload_date").alias("upload_date_ts"),
+    # The time is parsed once per feed row, before the row fans out into its events.
+    parsed = uploads.select(*keep, "author", "monument_id", parse_upload_time("upload_date").alias("upload_date_ts"))
+    return parsed.select(
+        *keep, "author", F.explode(listed_ids("monument_id")).alias("monument"), "upload_date_ts"
     ).select(*keep, "author", "monument", region_of("monument").alias("region"), "upload_date_ts")
 
 
