@@ -34,8 +34,8 @@ def report_names() -> list[str]:
     )
 
 
-def session() -> SparkSession:
-    builder = SparkSession.builder.appName("monutally")
+def session(ui: bool = False) -> SparkSession:
+    builder = SparkSession.builder.appName("monutally").config("spark.ui.enabled", "true" if ui else "false")
     for key, value in RECOMMENDED_SETTINGS.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -43,6 +43,7 @@ def session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="monutally", description=__doc__.split("\n")[0])
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     sub = parser.add_subparsers(dest="command", required=True)
 
     report = sub.add_parser("report", help="run a named report over a folder of tables")
@@ -79,7 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--preview", type=int, default=20, help="rows of each batch to print")
 
     args = parser.parse_args(argv)
-    spark = session()
+    spark = session(args.ui)
     if args.command == "report":
         df = getattr(batch, args.name)(spark, args.tables_dir)
         if args.out:
