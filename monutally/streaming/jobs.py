@@ -187,14 +187,23 @@ def start_deduplicated_events(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append upload events, keeping a feed row whose page id was seen before only once.
 
     Seen page ids live in the checkpointed state, one entry per file page, so repeats
-    are recognised across batches and restarts.
+    are recognised across batches and restarts. By default they are kept for the life of
+    the checkpoint. ``forget_after`` (for example '1 day') bounds that state when
+    repeats are known to arrive close together: a page id is forgotten once that long
+    has passed since it arrived, measured by the micro-batch clock.
     """
     feed = read_upload_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
-    events = upload_events(feed.dropDuplicates(["page_id"]), keep=("page_id",))
+    if forget_after is None:
+        firsts = feed.dropDuplicates(["page_id"])
+    else:
+        arrived = feed.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", forget_after)
+        firsts = arrived.dropDuplicatesWithinWatermark(["page_id"]).drop("arrived")
+    events = upload_events(firsts, keep=("page_id",))
     return _start(
         events,
         "append",

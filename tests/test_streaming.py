@@ -187,3 +187,20 @@ def test_feed_with_quotes_and_line_breaks_in_titles(spark, run_dir):
         ("Alice", "14-101-0001", "14", dt.datetime(2022, 10, 1, 10)),
         ("Alice", "14-101-0002", "14", dt.datetime(2022, 10, 1, 10)),
     ]
+
+
+def test_dedup_with_bounded_memory_still_drops_close_repeats(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    out, chk = os.path.join(run_dir, "out"), os.path.join(run_dir, "chk")
+    row = [("Alice", "2022-10-01T10:00:00Z", "14-101-0001")]
+    write_feed(feed, "a.csv", row, 1000)
+    drain(jobs.start_deduplicated_events(spark, feed, out, chk, forget_after="1 hour"))
+    # The same page id again, in a later batch.
+    path = os.path.join(feed, "b.csv")
+    with open(os.path.join(feed, "a.csv"), encoding="utf-8") as f:
+        text = f.read()
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+    os.utime(path, (2000, 2000))
+    drain(jobs.start_deduplicated_events(spark, feed, out, chk, forget_after="1 hour"))
+    assert [(r.page_id, r.monument) for r in read_appended(spark, out).collect()] == [("a.csv-0", "14-101-0001")]
