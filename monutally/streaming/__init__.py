@@ -9,6 +9,7 @@ from monutally.streaming.jobs import (
     start_top_n,
     start_windowed,
     start_windowed_top_n,
+    state_summary,
 )
 from monutally.streaming.sinks import AppendOnce, ReplaceSnapshot, read_appended
 
@@ -24,4 +25,5 @@ __all__ = [
     "start_top_n",
     "start_windowed",
     "start_windowed_top_n",
+    "state_summary",
 ]

@@ -281,3 +281,19 @@ def start_daily_uploads(
     return _start(
         daily, "append", AppendOnce(output_path), checkpoint_path, "daily_uploads", available_now, processing_time
     )
+
+
+def state_summary(query: StreamingQuery) -> list[dict]:
+    """Per stateful operator of a query's last micro-batch: rows held, rows removed by
+    the watermark, memory used and late rows dropped, for watching state growth."""
+    progress = query.lastProgress or {}
+    return [
+        {
+            "operator": op.get("operatorName"),
+            "rows_total": op.get("numRowsTotal"),
+            "rows_removed": op.get("numRowsRemoved"),
+            "memory_bytes": op.get("memoryUsedBytes"),
+            "late_rows_dropped": op.get("numRowsDroppedByWatermark"),
+        }
+        for op in progress.get("stateOperators", [])
+    ]
