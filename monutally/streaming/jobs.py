@@ -71,9 +71,9 @@ def start_windowed(
 ) -> StreamingQuery:
     """Windowed leaderboard, each window appended once when the watermark closes it.
 
-    Rows arriving for a window that is already closed are dropped. Each batch is sorted
-    by count before it is written; ``preview_rows`` also prints its first rows. ``sink``
-    replaces the default append sink on ``output_path`` with another batch function.
+    Rows arriving for a window that is already closed are dropped. ``preview_rows``
+    prints each batch's leading rows by count on the console. ``sink`` replaces the
+    default append sink on ``output_path`` with another batch function.
     """
     events = _events(spark, input_dir, max_files_per_trigger)
     board = leaderboards.windowed(events, region_names, window=window, delay=delay, exact=exact)

@@ -12,6 +12,7 @@ sinks here make that harmless:
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,27 @@ def _preview(rows: DataFrame, n: int) -> None:
         rows.show(n, truncate=False)
 
 
+@contextmanager
+def _used_twice(batch: DataFrame, twice: bool):
+    """Keep a micro-batch in memory while it is both previewed and written, so that the
+    stateful plan behind it runs once; a lost executor's part is simply recomputed."""
+    if not twice:
+        yield
+        return
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 class AppendOnce:
     """Append each micro-batch to a Parquet table exactly once, keyed by batch id.
 
     ``shape`` turns the batch into what is written (for example the first ranks of
-    each window); ``order`` sorts it before it is written; ``preview_rows`` prints that
-    many rows of each batch on the console.
+    each window). ``preview_rows`` prints that many rows of each batch on the console,
+    first by ``order``; the batch itself is written unsorted, which saves a sort per
+    micro-batch, unless ``sort_output`` is set.
     """
 
     def __init__(
@@ -38,23 +54,28 @@ class AppendOnce:
         order: list[Column] | None = None,
         preview_rows: int = 0,
         shape: Callable[[DataFrame], DataFrame] | None = None,
+        sort_output: bool = False,
     ):
         self.path = path
         self.order = order
         self.preview_rows = preview_rows
         self.shape = shape
+        self.sort_output = sort_output
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.shape(batch) if self.shape else batch
-        rows = rows.orderBy(*self.order) if self.order else rows
-        _preview(rows, self.preview_rows)
-        (
-            rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.path)
-        )
+        with _used_twice(batch, self.preview_rows > 0):
+            rows = self.shape(batch) if self.shape else batch
+            ordered = rows.orderBy(*self.order) if self.order else rows
+            _preview(ordered, self.preview_rows)
+            if self.sort_output:
+                rows = ordered
+            (
+                rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH_COLUMN)
+                .parquet(self.path)
+            )
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
@@ -77,6 +98,7 @@ class ReplaceSnapshot:
         self.preview_rows = preview_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.shape(batch) if self.shape else batch
-        _preview(rows, self.preview_rows)
-        rows.write.mode("overwrite").parquet(self.path)
+        with _used_twice(batch, self.preview_rows > 0):
+            rows = self.shape(batch) if self.shape else batch
+            _preview(rows, self.preview_rows)
+            rows.write.mode("overwrite").parquet(self.path)
