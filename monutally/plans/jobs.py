@@ -63,7 +63,11 @@ def crosswalk_keys_job(
     scheme: CodeScheme = DEFAULT_SCHEME,
 ) -> DataFrame:
     """Profile the crosswalk keys once, write the unambiguous keys and the ambiguous-key
-    audit as two tables, and return the unambiguous keys."""
+    audit as two tables, and return the unambiguous keys.
+
+    The profile itself is written once, next to the unambiguous keys (``<unique_path>_profile``),
+    so that both tables come from one aggregation of the crosswalk.
+    """
     profile_path = unique_path.rstrip("/") + "_profile"
     write_table(resolve.key_profile(code_map, scheme), profile_path, mode="errorifexists")
     profile = spark.read.parquet(profile_path)

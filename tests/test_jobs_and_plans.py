@@ -1,3 +1,4 @@
+import inspect
 import os
 import tempfile
 
@@ -68,11 +69,17 @@ def test_merge_is_idempotent_and_keeps_extremes(spark):
     assert [(m, f.year, l.year) for m, f, l in after] == [("m1", 2019, 2020), ("m2", 2020, 2021)]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["coverage_by_region", "cumulative_leaderboard", "windowed_leaderboard_closed", "unresolved_monuments",
-     "fuzzy_name_candidates", "coverage_by_unit", "first_upload_per_monument"],
+REPORTS = sorted(
+    name
+    for name, fn in inspect.getmembers(batch, inspect.isfunction)
+    if fn.__module__ == batch.__name__
+    and name not in {"monuments", "code_map", "places", "uploads", "region_names", "read_catalogue_all_columns"}
+    and not name.endswith("_job")
+    and name != "catalogue_ingest"
 )
+
+
+@pytest.mark.parametrize("name", REPORTS)
 def test_plans_stay_in_the_jvm_without_nested_loops(spark, tables, name):
     plan = plan_text(getattr(batch, name)(spark, tables))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
