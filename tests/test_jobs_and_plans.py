@@ -152,3 +152,21 @@ def test_command_line_stream(spark, data_root):
     main(["stream", "windowed", feed, places, out, os.path.join(base, "chk"), "--exact", "--preview", "0"])
     rows = spark.read.parquet(out).collect()
     assert [(r.author, r.monuments_pictured) for r in rows] == [("Alice", 1)]
+
+
+# Columns no report needs: a scan that reads them has missed column pruning.
+UNUSED_UPLOAD_COLUMNS = ("categories", "url", "page_url", "camera", "exif_date", "mime", "size_bytes")
+UNUSED_CATALOGUE_COLUMNS = ("address", "lat", "lon", "commonscat", "source", "changed", "type")
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_scans_skip_columns_no_report_needs(spark, tables, name):
+    plan = plan_text(getattr(batch, name)(spark, tables))
+    for line in plan.splitlines():
+        if "FileScan" not in line or "ReadSchema" not in line:
+            continue
+        schema = line[line.index("ReadSchema") :]
+        if "uploads.parquet" in line:
+            assert not any(f"{c}:" in schema for c in UNUSED_UPLOAD_COLUMNS), (name, schema)
+        if "monuments.parquet" in line and name != "catalogue_duplicate_ids":
+            assert not any(f"{c}:" in schema for c in UNUSED_CATALOGUE_COLUMNS), (name, schema)
