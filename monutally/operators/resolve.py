@@ -148,15 +148,20 @@ def resolve_places(
 
 
 def resolution_status(
-    monuments: DataFrame, code_map: DataFrame, places: DataFrame, scheme: CodeScheme = DEFAULT_SCHEME
+    monuments: DataFrame,
+    code_map: DataFrame,
+    places: DataFrame,
+    scheme: CodeScheme = DEFAULT_SCHEME,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Every catalogue row with its cleaned name, whether it resolves, and if not, why.
 
     ``reason`` is the first that applies: no_id, no_place, ambiguous_name, unknown_name,
     no_settlement; it is null for a row that resolves. A row counts once even when its
-    settlement has two spellings.
+    settlement has two spellings. ``profile`` is a key profile of ``code_map`` already
+    built by the caller, so that one aggregation of the crosswalk can serve several uses.
     """
-    profile = key_profile(code_map, scheme).select(
+    profile = (profile if profile is not None else key_profile(code_map, scheme)).select(
         F.col("koatuu_prefix").alias("key_prefix"),
         F.col("name").alias("key_name"),
         F.col("cnt").alias("key_rows"),
