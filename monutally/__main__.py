@@ -3,7 +3,10 @@
     python -m monutally report coverage_by_region TABLES_DIR [--out PATH] [--show N]
     python -m monutally unit-report count|pictured|coverage TABLES_DIR [--level ADM2] [--lang UK]
     python -m monutally coverage-job TABLES_DIR RESOLVED_OUT [--level ADM1] [--lang EN]
-    python -m monutally stream windowed|cumulative INPUT_DIR PLACES OUT CHECKPOINT [--exact] [--every '1 minute']
+    python -m monutally stream KIND INPUT_DIR OUT CHECKPOINT [--places PLACES] [--exact] [--every '1 minute']
+
+KIND is windowed, cumulative, top-n, windowed-top-n (leaderboards; they need --places),
+region-totals, daily, ingest or dedup.
 
 TABLES_DIR holds places, code_map, monuments and uploads as .parquet or .csv. The
 session comes from spark-submit; run locally, it uses all local cores.
@@ -21,7 +24,7 @@ from monutally.operators.gazetteer import unit_names
 from monutally.plans import batch, jobs
 from monutally.session import RECOMMENDED_SETTINGS
 from monutally.sources import read_gazetteer, write_table
-from monutally.streaming import start_cumulative, start_windowed
+from monutally import streaming
 
 SOURCES = {"monuments", "code_map", "places", "uploads", "region_names", "read_catalogue_all_columns"}
 
@@ -41,6 +44,57 @@ def session(ui: bool = False) -> SparkSession:
     return builder.getOrCreate()
 
 
+# Streaming jobs by command-line name; the leaderboards label regions and need --places.
+STREAM_KINDS = {
+    "windowed": True,
+    "cumulative": True,
+    "top-n": True,
+    "windowed-top-n": True,
+    "region-totals": False,
+    "daily": False,
+    "ingest": False,
+    "dedup": False,
+}
+
+
+def start_stream(spark: SparkSession, args: argparse.Namespace):
+    trigger = dict(available_now=args.every is None, processing_time=args.every)
+    paths = (args.input_dir,)
+    outputs = (args.output, args.checkpoint)
+    if not STREAM_KINDS[args.kind]:
+        start = {
+            "region-totals": streaming.start_region_totals,
+            "daily": streaming.start_daily_uploads,
+            "ingest": streaming.start_ingest,
+            "dedup": streaming.start_deduplicated_events,
+        }[args.kind]
+        return start(spark, *paths, *outputs, **trigger)
+    if not args.places:
+        raise SystemExit(f"stream {args.kind} needs --places for the region names")
+    names = unit_names(read_gazetteer(spark, args.places), "ADM1", "EN")
+    if args.kind == "windowed":
+        return streaming.start_windowed(
+            spark,
+            *paths,
+            names,
+            *outputs,
+            window=args.window,
+            delay=args.delay,
+            exact=args.exact,
+            preview_rows=args.preview,
+            **trigger,
+        )
+    if args.kind == "cumulative":
+        return streaming.start_cumulative(
+            spark, *paths, names, *outputs, exact=args.exact, preview_rows=args.preview, **trigger
+        )
+    if args.kind == "top-n":
+        return streaming.start_top_n(spark, *paths, names, *outputs, n=args.n, **trigger)
+    return streaming.start_windowed_top_n(
+        spark, *paths, names, *outputs, n=args.n, window=args.window, delay=args.delay, exact=True, **trigger
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="monutally", description=__doc__.split("\n")[0])
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
@@ -67,12 +121,13 @@ def main(argv: list[str] | None = None) -> None:
     coverage.add_argument("--lang", default="EN")
     coverage.add_argument("--partition-by", nargs="*", default=[], help="columns to partition the written table by")
 
-    stream = sub.add_parser("stream", help="run a leaderboard stream over a folder of upload CSV files")
-    stream.add_argument("kind", choices=["windowed", "cumulative"])
+    stream = sub.add_parser("stream", help="run a streaming job over a folder of upload CSV files")
+    stream.add_argument("kind", choices=sorted(STREAM_KINDS))
     stream.add_argument("input_dir")
-    stream.add_argument("places")
     stream.add_argument("output")
     stream.add_argument("checkpoint")
+    stream.add_argument("--places", help="gazetteer table, for the region names of the leaderboards")
+    stream.add_argument("--n", type=int, default=20, help="rows or ranks kept by the top-n jobs")
     stream.add_argument("--exact", action="store_true", help="exact distinct counts instead of estimates")
     stream.add_argument("--window", default="31 days")
     stream.add_argument("--delay", default="1 day")
@@ -111,16 +166,7 @@ def main(argv: list[str] | None = None) -> None:
         )
         report_df.show(30, truncate=False)
     else:
-        names = unit_names(read_gazetteer(spark, args.places), "ADM1", "EN")
-        common = dict(
-            available_now=args.every is None, processing_time=args.every, exact=args.exact, preview_rows=args.preview
-        )
-        if args.kind == "windowed":
-            query = start_windowed(
-                spark, args.input_dir, names, args.output, args.checkpoint, window=args.window, delay=args.delay, **common
-            )
-        else:
-            query = start_cumulative(spark, args.input_dir, names, args.output, args.checkpoint, **common)
+        query = start_stream(spark, args)
         query.awaitTermination()
 
 

@@ -149,9 +149,14 @@ def test_command_line_stream(spark, data_root):
         f.write(header + "\n" + "\n".join(lines) + "\n")
     places = os.path.join(data_root, "sf0.001", "places.parquet")
     out = os.path.join(base, "out")
-    main(["stream", "windowed", feed, places, out, os.path.join(base, "chk"), "--exact", "--preview", "0"])
+    main(["stream", "windowed", feed, out, os.path.join(base, "chk"), "--places", places, "--exact", "--preview", "0"])
     rows = spark.read.parquet(out).collect()
     assert [(r.author, r.monuments_pictured) for r in rows] == [("Alice", 1)]
+    totals = os.path.join(base, "totals")
+    main(["stream", "region-totals", feed, totals, os.path.join(base, "chk-totals")])
+    assert [(r.region, r.monuments, r.authors, r.events) for r in spark.read.parquet(totals).collect()] == [
+        ("14", 2, 2, 2)
+    ]
 
 
 # Columns no report needs: a scan that reads them has missed column pruning.
