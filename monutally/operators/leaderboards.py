@@ -23,6 +23,7 @@ DEFAULT_DELAY = "1 day"
 
 
 def distinct_monuments(exact: bool) -> F.Column:
+    """``monuments_pictured``: the exact distinct count of monument strings, or its sketch estimate."""
     if exact:
         return F.count_distinct("monument").alias("monuments_pictured")
     return estimated_count_distinct("monument", RELATIVE_SD).alias("monuments_pictured")
