@@ -58,7 +58,11 @@ STREAM_KINDS = {
 
 
 def start_stream(spark: SparkSession, args: argparse.Namespace):
-    trigger = dict(available_now=args.every is None, processing_time=args.every)
+    trigger = dict(
+        available_now=args.every is None,
+        processing_time=args.every,
+        max_files_per_trigger=args.max_files_per_trigger,
+    )
     paths = (args.input_dir,)
     outputs = (args.output, args.checkpoint)
     if not STREAM_KINDS[args.kind]:
@@ -128,6 +132,9 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("checkpoint")
     stream.add_argument("--places", help="gazetteer table, for the region names of the leaderboards")
     stream.add_argument("--n", type=int, default=20, help="rows or ranks kept by the top-n jobs")
+    stream.add_argument(
+        "--max-files-per-trigger", type=int, help="read at most this many new files per micro-batch, to replay gradually"
+    )
     stream.add_argument("--exact", action="store_true", help="exact distinct counts instead of estimates")
     stream.add_argument("--window", default="31 days")
     stream.add_argument("--delay", default="1 day")

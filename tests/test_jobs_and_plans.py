@@ -153,7 +153,7 @@ def test_command_line_stream(spark, data_root):
     rows = spark.read.parquet(out).collect()
     assert [(r.author, r.monuments_pictured) for r in rows] == [("Alice", 1)]
     totals = os.path.join(base, "totals")
-    main(["stream", "region-totals", feed, totals, os.path.join(base, "chk-totals")])
+    main(["stream", "region-totals", feed, totals, os.path.join(base, "chk-totals"), "--max-files-per-trigger", "1"])
     assert [(r.region, r.monuments, r.authors, r.events) for r in spark.read.parquet(totals).collect()] == [
         ("14", 2, 2, 2)
     ]
