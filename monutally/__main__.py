@@ -18,6 +18,7 @@ import argparse
 import inspect
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from monutally.operators import reports
 from monutally.operators.gazetteer import unit_names
@@ -57,7 +58,8 @@ STREAM_KINDS = {
 }
 
 
-def start_stream(spark: SparkSession, args: argparse.Namespace):
+def start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Start the streaming job named by ``args.kind`` with the command line's options."""
     trigger = dict(
         available_now=args.every is None,
         processing_time=args.every,
