@@ -5,10 +5,15 @@ Each function takes a session and the folder that holds ``documents``, ``benchma
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monutally.llm import decontaminate, language_id, secret_scan, simhash
+from monutally.llm import decontaminate, language_id, packing, secret_scan, simhash, toxicity, url_filter
+from monutally.llm.quality import check_quality
+from monutally.llm.suffix_dedup import remove_repeats
+from monutally.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +79,61 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
         "margin",
         "rejected",
     )
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1024 tokens."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), 1024, end_token=2)
+    return packing.pack(pieces, 1024).withColumnRenamed("id", "doc_id")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of 2048 tokens."""
+    counted = count_tokens(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048).withColumnRenamed("id", "doc_id")
+
+
+#: Rules for the pages table.
+URL_RULES = [
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host and path of every page, the url rule it falls under, and whether it may be used."""
+    return url_filter.filter_pages(_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; documents of the others are held out."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_share("doc_id", 5) != 0)
+    scored = toxicity.score(documents, toxicity.train(labels, documents))
+    return scored.select(
+        F.col("id").alias("doc_id"),
+        (_share("id", 5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "worst_sentence",
+    )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics of every document, and whether it passes the quality rules."""
+    return check_quality(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes when each passage of 400 bytes that occurs elsewhere is removed."""
+    cleaned = remove_repeats(_table(spark, folder, "documents"), length=400)
+    return cleaned.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -123,23 +123,30 @@ def is_random(value: Column) -> Column:
     return ~value.rlike(ALLOWED) & (highest_entropy(value) >= limit)
 
 
-def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns ``id``, ``text``, ``found`` and ``added``, one row per document.
+def with_secrets(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the columns ``_found`` and ``_added`` to every row.
 
-    ``found`` has the spans of the patterns and ``added`` the random-looking strings that none of them touches,
-    both as an array of (start, rank, kind, end) in order, in code points with the end exclusive. A null text is
-    empty. Repeated rows and ids each keep their row; other columns are ignored.
+    ``_found`` has the spans of the patterns and ``_added`` the random-looking strings that none of them touches,
+    both as an array of (start, rank, kind, end) in order, in code points with the end exclusive. A null text has none.
     """
-    text = F.col("text")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = [_labelled(_known(text, *rule), kind, rank) for rank, (kind, rule) in enumerate(PATTERNS.items())]
     random = F.filter(_matches(text, CANDIDATE), lambda s: is_random(s["value"]))
-    rows = documents.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    ).select("id", "text", F.sort_array(F.concat(*found)).alias("found"), random.alias("random"))
     apart = F.filter(
-        "random", lambda r: ~F.exists("found", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))
+        "_added", lambda r: ~F.exists("_found", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))
+    )
+    return documents.withColumns({"_found": F.sort_array(F.concat(*found)), "_added": random}).withColumn(
+        "_added", _labelled(apart, ENTROPY, len(PATTERNS))
     )
-    return rows.select("id", "text", "found", _labelled(apart, ENTROPY, len(PATTERNS)).alias("added"))
+
+
+def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Columns ``id``, ``found`` and ``added`` (see ``with_secrets``), one row per document.
+
+    Repeated rows and ids each keep their row; other columns are ignored.
+    """
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return with_secrets(rows).select("id", F.col("_found").alias("found"), F.col("_added").alias("added"))
 
 
 def spans_text(spans: Column) -> Column:
