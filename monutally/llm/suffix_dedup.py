@@ -4,7 +4,7 @@ A window is a string of ``length`` bytes; a byte goes if any window over it also
 suffix of a corpus is out of reach, and not needed. The smallest hash of the 32-grams in a window, its anchor, depends on
 the window's bytes alone, so equal windows share it: the corpus is dealt by anchor into shards that never share a
 window. Neighbouring windows mostly have one anchor and form a stretch. A stretch that occurs twice as a whole is
-settled by its hash. Only different stretches with one anchor are sorted: each shard builds a suffix array of them by
+settled by its hash. Only different stretches with one anchor, and those that loop, are sorted: each shard builds a suffix array of them by
 Larsson-Sadakane refinement and compares neighbours. An anchor with too many stretches for a shard is cut into several,
 which are merged by looking the windows of one up in the sorted windows of the others.
 """
@@ -53,9 +53,13 @@ class _Hashes:
 
 
 def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor, hash, first window and end (exclusive) of each run of windows with one anchor."""
+    """Anchor, hash, first window and end (exclusive) of each run of windows with one anchor, and whether it may loop.
+
+    Windows of one run can only be equal if the text repeats in between, and then some window but the last starts with
+    the anchor.
+    """
     hashes = _Hashes(data)
-    grams = hashes.of(slice(0, len(data) - GRAM_BYTES + 1), slice(GRAM_BYTES, None))
+    single = grams = hashes.of(slice(0, len(data) - GRAM_BYTES + 1), slice(GRAM_BYTES, None))
     span, reach = length - GRAM_BYTES + 1, 1
     while reach * 2 <= span:
         grams = np.minimum(grams[:-reach], grams[reach:])
@@ -64,7 +68,10 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         grams = np.minimum(grams[: len(grams) - (span - reach)], grams[span - reach :])
     starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
     ends = np.r_[starts[1:], len(grams)]
-    return grams[starts].view(np.int64), hashes.of(starts, ends - 1 + length).view(np.int64), starts, ends
+    leads = single[: len(grams)] == grams
+    leads[ends - 1] = False
+    loops = np.logical_or.reduceat(leads, starts)
+    return grams[starts].view(np.int64), hashes.of(starts, ends - 1 + length).view(np.int64), starts, ends, loops
 
 
 def _digest(text: bytes) -> int:
@@ -93,8 +100,8 @@ def _find_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 columns.append((*found, np.full(len(found[0]), _digest(text))))
         if rows:
             ids = part.column(0).take(pa.array(np.concatenate(rows)))
-            anchor, own, start, end, text = map(np.concatenate, zip(*columns, strict=True))
-            yield _batch("id text_hash anchor stretch start end", [ids], [text, anchor, own, start, end])
+            anchor, own, start, end, loops, text = map(np.concatenate, zip(*columns, strict=True))
+            yield _batch("id text_hash anchor stretch start end loops", [ids], [text, anchor, own, start, end, loops])
 
 
 def _cut_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,14 +203,17 @@ def repeated_ranges(texts: DataFrame, length: int = 400) -> DataFrame:
     ``texts`` has the columns ``id`` and ``text``.
     """
     schema = f"id {texts.schema['id'].dataType.simpleString()}, text_hash long, anchor long, stretch long, start long, end long"
+    schema += ", loops boolean"
     found = materialize(texts.mapInArrow(partial(_find_stretches, length), schema), "stretches")
     distinct = materialize(
         found.groupBy("anchor", "stretch").agg(
-            F.count("*").alias("times"), F.min(F.struct("text_hash", "id", "start", "end")).alias("at")
+            F.count("*").alias("times"),
+            F.max("loops").alias("loops"),
+            F.min(F.struct("text_hash", "id", "start", "end")).alias("at"),
         ),
         "distinct-stretches",
     )
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1")
+    shared = distinct.groupBy("anchor").agg(F.count("*").alias("stretches"), F.max("loops").alias("any_loops")).where("stretches > 1 OR any_loops")
     shards = F.ceil(F.col("stretches") / SHARD_STRETCHES)
     wanted = distinct.join(shared, "anchor").select(
         F.col("at.id").alias("at_id"),
