@@ -6,7 +6,7 @@ the window's bytes alone, so equal windows share it: the corpus is dealt by anch
 window. Neighbouring windows mostly have one anchor and form a stretch. A stretch that occurs twice as a whole is
 settled by its hash. Only different stretches with one anchor, and those that loop, are sorted: each shard builds a suffix array of them by
 Larsson-Sadakane refinement and compares neighbours. An anchor with too many stretches for a shard is cut into several,
-which are merged by looking the windows of one up in the sorted windows of the others.
+whose windows are then matched by hash.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from monutally.llm.tables import SLICE_ROWS, materialize
 GRAM_BYTES = 32
 #: Bytes of stretches sorted together, and stretches of one anchor in a shard.
 SHARD_BYTES = 256 << 10
-SHARD_STRETCHES = 1_024
+SHARD_STRETCHES = 8_192
 _BASE = 0x9E3779B97F4A7C15
 
 
