@@ -104,7 +104,7 @@ def _link_runs(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield from _forest(open_run, open_key and open_key[1], max_distance)
             starts, ends, last = starts[1:-1], ends[1:-1], starts[-1]
             pairs = starts[ends - starts == 2]
-            near = np.bitwise_count(values[pairs] ^ values[pairs + 1]) <= max_distance
+            near = _distance(values[pairs], values[pairs + 1]) <= max_distance
             yield _links(values[pairs][near], values[pairs + 1][near])
             for i in np.flatnonzero(ends - starts > 2):
                 yield from _forest([values[starts[i] : ends[i]]], masks[starts[i]], max_distance)
@@ -112,6 +112,11 @@ def _link_runs(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     yield from _forest(open_run, open_key and open_key[1], max_distance)
 
 
+def _distance(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Number of differing bits; numpy would count those of the absolute value of a signed number."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -136,7 +141,7 @@ def _by_scan(left: np.ndarray, max_distance: int) -> Iterator[tuple[int, np.ndar
         if not queue:
             queue, left = [left[0]], left[1:]
         node = queue.pop()
-        near = np.bitwise_count(left ^ node) <= max_distance
+        near = _distance(left, node) <= max_distance
         if near.any():
             met, left = left[near], left[~near]
             queue.extend(met)
