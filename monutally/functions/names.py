@@ -27,6 +27,11 @@ def clean_place_name(raw: Column | str, scheme: CodeScheme = DEFAULT_SCHEME) ->
 
 
 def fold_name(name: Column | str) -> Column:
-    """Name folded for comparison: edge characters U+0000-U+0020 removed, lower case."""
-    c = F.col(name) if isinstance(name, str) else name
-    return F.lower(F.btrim(c, F.lit(EDGE_CHARACTERS)))
+    """Name folded for comparison: edge characters U+0000-U+0020 removed, lower case.
+
+    Each letter is mapped to one letter on its own (simple case mapping), so a final Σ gives σ like
+    any other and İ gives i.
+    """
+    c = F.btrim(F.col(name) if isinstance(name, str) else name, F.lit(EDGE_CHARACTERS))
+    letters = F.split(F.replace(c, F.lit("İ"), F.lit("i")), "")
+    return F.array_join(F.transform(letters, lambda letter: F.lower(letter)), "")

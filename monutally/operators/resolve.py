@@ -147,6 +147,21 @@ def resolve_places(
     return resolve_with_legacy(monuments, code_map, places, lang, scheme).select(*RESOLVED_COLUMNS)
 
 
+def unknown_names(monuments: DataFrame, profile: DataFrame, scheme: CodeScheme = DEFAULT_SCHEME) -> DataFrame:
+    """Distinct (legacy_prefix, cleaned) of catalogue rows whose place name is no crosswalk key of their district.
+
+    ``profile`` is a key profile of the crosswalk. Rows without an id or a place name are left out.
+    """
+    rows = derive_codes(monuments.where(F.col("id").isNotNull() & F.col("municipality").isNotNull()), scheme)
+    names = rows.select(
+        legacy_prefix("legacy_district", scheme).alias("legacy_prefix"),
+        clean_place_name("municipality", scheme).alias("cleaned"),
+    ).distinct()
+    keys = profile.select(F.col("koatuu_prefix").alias("key_prefix"), F.col("name").alias("key_name"))
+    known = (F.col("legacy_prefix") == F.col("key_prefix")) & (F.col("cleaned") == F.col("key_name"))
+    return names.join(keys, known, "left_anti")
+
+
 def resolution_status(
     monuments: DataFrame,
     code_map: DataFrame,

@@ -132,14 +132,8 @@ def unresolved_monuments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fuzzy_name_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unique keys one character edit away from catalogue names that match no key."""
-    cm = code_map(spark, tables_dir)
-    profile = resolve.key_profile(cm)
-    status = resolve.resolution_status(monuments(spark, tables_dir), cm, places(spark, tables_dir), profile=profile)
-    unknown = (
-        status.where(F.col("reason") == "unknown_name")
-        .select(F.substring("legacy_district", 1, 5).alias("legacy_prefix"), "cleaned")
-        .distinct()
-    )
+    profile = resolve.key_profile(code_map(spark, tables_dir))
+    unknown = resolve.unknown_names(monuments(spark, tables_dir), profile)
     keys = profile.where(F.col("cnt") == 1).select(
         F.col("koatuu_prefix").alias("legacy_prefix"), F.col("name").alias("candidate_name"), "katotth"
     )

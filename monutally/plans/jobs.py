@@ -65,14 +65,14 @@ def crosswalk_keys_job(
     """Profile the crosswalk keys once, write the unambiguous keys and the ambiguous-key
     audit as two tables, and return the unambiguous keys.
 
-    The profile itself is written once, next to the unambiguous keys (``<unique_path>_profile``),
-    so that both tables come from one aggregation of the crosswalk.
+    The profile is kept in memory and on disk while both are written, so that they come from one aggregation.
     """
-    profile_path = unique_path.rstrip("/") + "_profile"
-    write_table(resolve.key_profile(code_map, scheme), profile_path, mode="errorifexists")
-    profile = spark.read.parquet(profile_path)
-    write_table(profile.where(F.col("cnt") == 1).drop("cnt"), unique_path, mode="errorifexists")
-    write_table(profile.where(F.col("cnt") > 1), ambiguous_path, mode="errorifexists")
+    profile = resolve.key_profile(code_map, scheme).persist()
+    try:
+        write_table(profile.where(F.col("cnt") == 1).drop("cnt"), unique_path, mode="errorifexists")
+        write_table(profile.where(F.col("cnt") > 1), ambiguous_path, mode="errorifexists")
+    finally:
+        profile.unpersist()
     return spark.read.parquet(unique_path)
 
 

@@ -11,12 +11,13 @@ from monutally.streaming.jobs import (
     start_windowed_top_n,
     state_summary,
 )
-from monutally.streaming.sinks import AppendOnce, ReplaceSnapshot, read_appended
+from monutally.streaming.sinks import AppendOnce, ReplaceSnapshot, read_appended, read_snapshot
 
 __all__ = [
     "AppendOnce",
     "ReplaceSnapshot",
     "read_appended",
+    "read_snapshot",
     "start_cumulative",
     "start_daily_uploads",
     "start_deduplicated_events",

@@ -40,6 +40,8 @@ def _start(
     available_now: bool,
     processing_time: str | None,
 ) -> StreamingQuery:
+    if hasattr(sink, "prepare"):
+        sink.prepare(df)
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint_path)
     # One checkpoint serves one running query, so its folder name keeps query names unique.
     writer = writer.queryName(f"{name}:{os.path.basename(checkpoint_path.rstrip('/'))}")

@@ -4,20 +4,51 @@ Spark may deliver a micro-batch twice: when a run fails after the sink wrote but
 the batch was committed, the restarted query replays it with the same batch id. Both
 sinks here make that harmless:
 
-- ``AppendOnce`` writes each batch into its own ``batch_id=N`` partition with dynamic
-  partition overwrite, so a replay replaces the partition instead of adding rows.
-- ``ReplaceSnapshot`` replaces the whole table, which a replay simply repeats.
+- ``AppendOnce`` writes each batch into its own ``run_id=R/batch_id=N`` partition with
+  dynamic partition overwrite, so a replay replaces the partition instead of adding rows.
+  The run id lives in the checkpoint: another stream that appends to the same table has
+  another one, although its batch ids start at 0 as well.
+- ``ReplaceSnapshot`` writes each result as a new version beside the last one. Readers take
+  the newest complete version, so a write that breaks off leaves the table as it was.
+
+Both keep the columns of their table in ``_columns``, so that it can be read before it has rows.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+RUN_COLUMN = "run_id"
 BATCH_COLUMN = "batch_id"
+VERSION_COLUMN = "version"
+# Spark's readers skip names that start with an underscore.
+COLUMNS_TABLE = "_columns"
+
+
+def _keep_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{COLUMNS_TABLE}")
+
+
+def _read_partitioned(spark: SparkSession, path: str, partitions: str) -> DataFrame:
+    """The table in ``path`` with its partition columns, also while it has no rows."""
+    schema = spark.read.parquet(f"{path}/{COLUMNS_TABLE}").schema
+    return spark.read.schema(StructType(schema.fields + StructType.fromDDL(partitions).fields)).parquet(path)
+
+
+def _write_partition(rows: DataFrame, path: str, partition: dict[str, Column]) -> None:
+    (
+        rows.withColumns(partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition)
+        .parquet(path)
+    )
 
 
 def _preview(rows: DataFrame, n: int) -> None:
@@ -40,8 +71,9 @@ def _used_twice(batch: DataFrame, twice: bool):
 
 
 class AppendOnce:
-    """Append each micro-batch to a Parquet table exactly once, keyed by batch id.
+    """Append each micro-batch to a Parquet table exactly once, keyed by run and batch id.
 
+    ``run_id`` is taken from the streaming query that delivers the batch, unless it is given.
     ``shape`` turns the batch into what is written (for example the first ranks of
     each window). ``preview_rows`` prints that many rows of each batch on the console,
     first by ``order``; the batch itself is written unsorted, which saves a sort per
@@ -55,50 +87,83 @@ class AppendOnce:
         preview_rows: int = 0,
         shape: Callable[[DataFrame], DataFrame] | None = None,
         sort_output: bool = False,
+        run_id: str | None = None,
     ):
         self.path = path
         self.order = order
         self.preview_rows = preview_rows
         self.shape = shape
         self.sort_output = sort_output
+        self.run_id = run_id
+
+    def prepare(self, stream: DataFrame) -> None:
+        """Make the table readable before the first batch of ``stream`` arrives."""
+        rows = stream.sparkSession.createDataFrame([], stream.schema)
+        _keep_columns(stream.sparkSession, self.path, (self.shape(rows) if self.shape else rows).schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with _used_twice(batch, self.preview_rows > 0):
+        self.run_id = self.run_id or _query_id(batch.sparkSession) or "direct"
+        # A shaped batch may be read more than once by its own plan.
+        with _used_twice(batch, self.preview_rows > 0 or self.shape is not None):
             rows = self.shape(batch) if self.shape else batch
             ordered = rows.orderBy(*self.order) if self.order else rows
             _preview(ordered, self.preview_rows)
             if self.sort_output:
                 rows = ordered
-            (
-                rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COLUMN)
-                .parquet(self.path)
+            _keep_columns(batch.sparkSession, self.path, rows.schema)
+            _write_partition(
+                rows, self.path, {RUN_COLUMN: F.lit(self.run_id), BATCH_COLUMN: F.lit(batch_id).cast("long")}
             )
 
 
+def _query_id(spark: SparkSession) -> str | None:
+    """Id of the streaming query whose batch is being handled; it stays the same for a checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by an ``AppendOnce`` sink, without the batch id."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    """Rows written by ``AppendOnce`` sinks, without the run and batch ids; empty if no batch had any."""
+    partitions = f"{RUN_COLUMN} string, {BATCH_COLUMN} long"
+    return _read_partitioned(spark, path, partitions).drop(RUN_COLUMN, BATCH_COLUMN)
 
 
 class ReplaceSnapshot:
-    """Replace a Parquet table with each micro-batch's full result.
+    """Replace a table with each micro-batch's full result; read it with ``read_snapshot``.
 
     ``shape`` turns the batch into what is written, for example its first n rows;
-    ``preview_rows`` prints that many rows on the console. Readers that open the table
-    during a replacement can see it missing or partly written; readers that need a
-    consistent view read between batches.
+    ``preview_rows`` prints that many rows on the console. The sink removes versions that it
+    wrote itself once two newer ones are complete, so a reader has a batch's time to finish.
     """
 
     def __init__(self, path: str, shape: Callable[[DataFrame], DataFrame] | None = None, preview_rows: int = 0):
         self.path = path
         self.shape = shape
         self.preview_rows = preview_rows
+        self.versions: list[int] = []
+
+    prepare = AppendOnce.prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with _used_twice(batch, self.preview_rows > 0):
+        with _used_twice(batch, self.preview_rows > 0 or self.shape is not None):
             rows = self.shape(batch) if self.shape else batch
             _preview(rows, self.preview_rows)
-            rows.write.mode("overwrite").parquet(self.path)
+            _keep_columns(batch.sparkSession, self.path, rows.schema)
+            # Versions are numbered by time, so that they keep rising under a new checkpoint.
+            version = time.time_ns()
+            _write_partition(rows, self.path, {VERSION_COLUMN: F.lit(version).cast("long")})
+        self.versions.append(version)
+        while len(self.versions) > 2:
+            _remove_folder(batch.sparkSession, f"{self.path}/{VERSION_COLUMN}={self.versions.pop(0)}")
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def read_snapshot(spark: SparkSession, path: str, order: list[Column] | None = None) -> DataFrame:
+    """The newest complete version of a ``ReplaceSnapshot`` table, sorted by ``order`` if given."""
+    versions = _read_partitioned(spark, path, f"{VERSION_COLUMN} long")
+    newest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
+    rows = versions.where(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+    return rows.orderBy(*order) if order else rows

@@ -24,8 +24,8 @@ def one_column(spark, values, expr):
 @pytest.mark.parametrize(
     "raw, cleaned",
     [
-        ("[[Kyiv]]", "Kyiv"),
-        ("[[Dnipro (city)|Dnipro]]", "Dnipro"),
+        ("[[Стара Сіль]], [[Хирів]]", "Стара Сіль Хирів"),
+        ("[[Меджибіж|у Меджибожі]] (замок)", "Меджибіж"),
         ("м. Київ", "Київ"),
         ("смт. Ворзель", "Ворзель"),
         ("сел. Зоря", "сел Зоря"),
@@ -128,4 +128,5 @@ def test_utc_date(spark):
 
 
 def test_fold_name(spark):
-    assert one_column(spark, ["  Alice\t", "ОЛЕНА", None], fold_name) == ["alice", "олена", None]
+    names = ["  Marta K\t", "ОЛЕНА", "ΝΙΚΟΣ", "İzmir", "", None]
+    assert one_column(spark, names, fold_name) == ["marta k", "олена", "νικοσ", "izmir", "", None]

@@ -49,6 +49,11 @@ def test_crosswalk_keys_job_splits_profile(spark, tables):
     ambiguous = spark.read.parquet(os.path.join(base, "a"))
     profile = batch.key_profile(spark, tables)
     assert unique.count() + ambiguous.count() == profile.count()
+    assert sorted(os.listdir(base)) == ["a", "u"]
+
+
+def test_fuzzy_candidates_read_no_gazetteer(spark, tables):
+    assert "places.parquet" not in plan_text(batch.fuzzy_name_candidates(spark, tables))
 
 
 def test_merge_is_idempotent_and_keeps_extremes(spark):
@@ -142,7 +147,7 @@ def test_command_line_stream(spark, data_root):
     os.makedirs(feed)
     header = ",".join(UPLOAD_COLUMNS)
     lines = [
-        ",".join(["t1", "Alice", "2022-10-01T10:00:00Z", "14-101-0001"] + [""] * 11),
+        ",".join(["Tower.jpg", "Ostap", "2018-09-21T06:05:00Z", "68-105-0310"] + [""] * 11),
         ",".join(["t2", "Bob", "2022-12-01T10:00:00Z", "14-101-0002"] + [""] * 11),
     ]
     with open(os.path.join(feed, "a.csv"), "w", encoding="utf-8") as f:
@@ -151,7 +156,7 @@ def test_command_line_stream(spark, data_root):
     out = os.path.join(base, "out")
     main(["stream", "windowed", feed, out, os.path.join(base, "chk"), "--places", places, "--exact", "--preview", "0"])
     rows = spark.read.parquet(out).collect()
-    assert [(r.author, r.monuments_pictured) for r in rows] == [("Alice", 1)]
+    assert [(r.author, r.monuments_pictured) for r in rows] == [("Ostap", 1)]
     totals = os.path.join(base, "totals")
     main(["stream", "region-totals", feed, totals, os.path.join(base, "chk-totals"), "--max-files-per-trigger", "1"])
     assert [(r.region, r.monuments, r.authors, r.events) for r in spark.read.parquet(totals).collect()] == [

@@ -32,7 +32,7 @@ def test_upload_stream_binds_columns_by_position(spark):
     feed = os.path.join(folder, "in")
     os.makedirs(feed)
     header = ",".join(f"col{i}" for i in range(len(UPLOAD_COLUMNS)))
-    values = ["t", "Alice", "2022-10-01T10:00:00Z", "14-101-0001"] + [""] * (len(UPLOAD_COLUMNS) - 4)
+    values = ["Mill.jpg", "Ostap", "2015-09-12 16:40:05", "68-105-0310;"] + [""] * (len(UPLOAD_COLUMNS) - 4)
     write(os.path.join(feed, "a.csv"), header + "\n" + ",".join(values) + "\n")
     stream = read_upload_stream(spark, feed)
     assert stream.columns == list(UPLOAD_COLUMNS)
@@ -45,4 +45,4 @@ def test_upload_stream_binds_columns_by_position(spark):
     )
     query.awaitTermination()
     row = spark.sql("SELECT author, upload_date, monument_id FROM positional_feed").first()
-    assert tuple(row) == ("Alice", "2022-10-01T10:00:00Z", "14-101-0001")
+    assert tuple(row) == ("Ostap", "2015-09-12 16:40:05", "68-105-0310;")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from monutally.operators import leaderboards
 from monutally.schemas import UPLOAD_COLUMNS
 from monutally.streaming import jobs
-from monutally.streaming.sinks import AppendOnce, read_appended
+from monutally.streaming.sinks import AppendOnce, ReplaceSnapshot, read_appended, read_snapshot
 
 NAMES = "code string, name string"
 
@@ -63,27 +63,68 @@ def test_state_summary_reports_eviction(spark, run_dir):
     assert any(s["rows_removed"] > 0 for s in summary)
 
 
-def test_window_emitted_once_closed(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    write_feed(feed, "1.csv", [("Alice", "2022-10-01T10:00:00Z", "14-101-0001")], 1000)
-    write_feed(feed, "2.csv", [("Alice", "2022-10-01T10:05:00Z", "14-101-0002")], 2000)
-    write_feed(feed, "3.csv", [("Sentinel", "2022-10-01T10:13:00Z", "99-999-0001")], 3000)
-    names = spark.createDataFrame([("UA14", "Region 14")], NAMES)
-    drain(windowed_run(spark, run_dir, names))
-    rows = read_appended(spark, os.path.join(run_dir, "out")).collect()
-    assert [(r.author, r.region_name, r.monuments_pictured) for r in rows] == [("Alice", "Region 14", 2)]
-
-
-def test_late_row_for_closed_window_is_dropped_after_restart(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    names = spark.createDataFrame([], NAMES)
-    write_feed(feed, "1.csv", [("Bob", "2022-10-01T10:25:00Z", "14-102-0001")], 1000)
-    write_feed(feed, "2.csv", [("Sentinel", "2022-10-01T10:38:00Z", "99-999-0001")], 2000)
-    drain(windowed_run(spark, run_dir, names))
-    write_feed(feed, "3.csv", [("Alice", "2022-10-01T10:00:00Z", "14-101-0001")], 3000)
-    drain(windowed_run(spark, run_dir, names))
-    authors = {r.author for r in read_appended(spark, os.path.join(run_dir, "out")).collect()}
-    assert "Bob" in authors and "Alice" not in authors
+def hourly_run(spark, base, feed="walk", names=NAMES):
+    """Hourly windows that close a quarter of an hour late; the feed and its checkpoint share a name."""
+    query = jobs.start_windowed(
+        spark,
+        os.path.join(base, feed),
+        spark.createDataFrame([("UA46", "Lviv region")], names),
+        os.path.join(base, "board"),
+        os.path.join(base, f"{feed}-checkpoint"),
+        window="1 hour",
+        delay="15 minutes",
+        exact=True,
+    )
+    drain(query)
+    rows = read_appended(spark, os.path.join(base, "board")).collect()
+    return sorted((r.window.start.hour, r.author, r.region_name, r.monuments_pictured) for r in rows)
+
+
+def test_board_is_empty_until_the_delay_after_a_window_has_passed(spark, run_dir):
+    walk = os.path.join(run_dir, "walk")
+    write_feed(walk, "noon", [("Marta", "2019-05-18T12:20:00Z", "46-227-0140;46-227-0141;46-227-0140")], 10)
+    assert hourly_run(spark, run_dir) == []
+    write_feed(walk, "early", [("Taras", "2019-05-18T13:14:00Z", "46-227-0150")], 20)
+    assert hourly_run(spark, run_dir) == []
+    write_feed(walk, "after", [("Taras", "2019-05-18T13:16:00Z", "07-401-0009")], 30)
+    assert hourly_run(spark, run_dir) == [(12, "Marta", "Lviv region", 2)]
+
+
+def test_late_photo_counts_only_while_its_window_is_open(spark, run_dir):
+    walk = os.path.join(run_dir, "walk")
+    write_feed(walk, "first", [("Marta", "2019-05-18T12:50:00Z", "46-227-0140")], 10)
+    hourly_run(spark, run_dir)
+    write_feed(walk, "late", [("Marta", "2019-05-18T12:05:00Z", "46-227-0177")], 20)
+    hourly_run(spark, run_dir)
+    write_feed(walk, "closing", [("Taras", "2019-05-18T15:00:00Z", "46-227-0150")], 30)
+    board = [(12, "Marta", "Lviv region", 2)]
+    assert hourly_run(spark, run_dir) == board
+    write_feed(walk, "too-late", [("Marta", "2019-05-18T12:55:00Z", "46-227-0199")], 40)
+    assert hourly_run(spark, run_dir) == board
+
+
+def test_second_feed_adds_to_the_table_of_the_first(spark, run_dir):
+    for feed, author in (("walk", "Marta"), ("archive", "Ostap")):
+        rows = [(author, "2019-05-18T12:20:00Z", "46-227-0140"), (author, "2019-05-18T18:00:00Z", "46-227-0140")]
+        write_feed(os.path.join(run_dir, feed), "all", rows, 10)
+        board = hourly_run(spark, run_dir, feed)
+    assert board == [(12, "Marta", "Lviv region", 1), (12, "Ostap", "Lviv region", 1)]
+
+
+def test_failed_replacement_leaves_the_last_snapshot(spark, run_dir):
+    out = os.path.join(run_dir, "out")
+    sink = ReplaceSnapshot(out)
+    rows = spark.createDataFrame([("x", 1), ("y", 3), ("z", 2)], "k string, v long")
+    sink.prepare(rows)
+    assert read_snapshot(spark, out).collect() == []
+    sink(rows, 0)
+    with pytest.raises(Exception, match="disk full"):
+        sink(rows.withColumn("v", F.when(F.col("v") == 2, F.raise_error(F.lit("disk full"))).otherwise(9)), 1)
+    assert [r.k for r in read_snapshot(spark, out, order=[F.desc("v")]).collect()] == ["y", "z", "x"]
+    for batch_id in (1, 2, 3):
+        sink(rows.withColumn("v", F.col("v") + batch_id), batch_id)
+    assert sorted(r.v for r in read_snapshot(spark, out).collect()) == [4, 5, 6]
+    assert len([name for name in os.listdir(out) if name.startswith("version=")]) == 2
 
 
 def test_cumulative_stream_equals_batch_and_survives_restart(spark, run_dir):
@@ -96,7 +137,7 @@ def test_cumulative_stream_equals_batch_and_survives_restart(spark, run_dir):
     drain(jobs.start_cumulative(spark, feed, names, out, chk, exact=True))
     write_feed(feed, "b.csv", rows_b, 2000)
     drain(jobs.start_cumulative(spark, feed, names, out, chk, exact=True))
-    got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
+    got = Counter(tuple(r) for r in read_snapshot(spark, out).collect())
     assert got == Counter([("Alice", "Region 14", 2), (None, "Region 14", 1), ("Bob", "Region 15", 1), ("Bob", None, 1)])
 
 
@@ -153,7 +194,7 @@ def test_region_totals_and_daily_uploads(spark, run_dir):
     drain(jobs.start_region_totals(spark, feed, out, chk))
     write_feed(feed, "b.csv", rows_b, 2000)
     drain(jobs.start_region_totals(spark, feed, out, chk))
-    totals = {r.region: (r.monuments, r.authors, r.events) for r in spark.read.parquet(out).collect()}
+    totals = {r.region: (r.monuments, r.authors, r.events) for r in read_snapshot(spark, out).collect()}
     assert totals == {"14": (2, 2, 4), "": (1, 0, 1), "15": (1, 1, 1)}
 
     daily_out, daily_chk = os.path.join(run_dir, "daily"), os.path.join(run_dir, "daily-chk")
