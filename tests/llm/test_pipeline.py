@@ -16,7 +16,14 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tables):
     plain = documents.where(F.length("text") > 800).orderBy("doc_id").limit(150)
     text = plain.first().text
     # Made-up rows: a copy, a leaked passage, a credential, and texts without a language.
-    rows = [(900_001, text), (900_002, f"{text[:700]} {passage}"), (900_003, text[300:] + " password=abcdef123"), (900_004, None), (900_005, "12 34")]
+    shuffled = " ".join(sorted(text.split()))
+    rows = [
+        (900_001, text),
+        (900_002, f"{shuffled[:700]} {passage}"),
+        (900_003, f"{shuffled} password=abcdef123"),
+        (900_004, None),
+        (900_005, "12 34"),
+    ]
     extra = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], plain.schema)
     plain.union(extra).write.parquet(os.path.join(folder, "documents.parquet"))
     benchmark.write.parquet(os.path.join(folder, "benchmark.parquet"))
