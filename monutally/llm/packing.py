@@ -15,7 +15,7 @@ import struct
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -28,14 +28,15 @@ from pyspark.sql import functions as F
 from monutally.llm.tables import SLICE_ROWS, materialize
 from monutally.llm.token_counts import BYTE_CHARS
 
-#: Stretches of text whose tokens a task remembers before it starts afresh.
-MAX_STRETCHES = 400_000
+#: Stretches of text whose tokens a worker process remembers before it starts afresh.
+MAX_STRETCHES = 800_000
 #: Slices in which the pieces of one length are ranked, so that a common length is not ranked in one task.
 RANK_SLICES = 128
 #: What byte-level encodings split texts by before they merge bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+@lru_cache(1)  # a worker process keeps what it has learned from task to task
 def encoder(tokenizer_path: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, as little-endian unsigned 32-bit numbers.
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from monutally.llm.tables import map_texts
 
-#: Entries kept by each task before it starts afresh; they bound its memory.
+#: Entries kept by a worker process before it starts afresh; they bound its memory.
 MAX_STATES = 400_000
 MAX_STRETCHES = 400_000
 #: Longer stretches are counted without being remembered.
@@ -187,6 +188,7 @@ def _latin_splitter(settings: dict) -> Callable[[str], list[str]] | None:
     return regex.compile(words["pattern"]["Regex"]).findall
 
 
+@lru_cache(1)  # a worker process keeps what it has compiled from task to task
 def counter(tokenizer_path: str) -> Callable[[list[str | None]], list[np.ndarray]]:
     """A function from texts to their UTF-8 lengths and token counts.
 
