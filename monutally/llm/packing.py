@@ -25,7 +25,7 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monutally.llm.tables import SLICE_ROWS, materialize
+from monutally.llm.tables import SLICE_ROWS, map_batches, materialize
 from monutally.llm.token_counts import BYTE_CHARS
 
 #: Stretches of text whose tokens a worker process remembers before it starts afresh.
@@ -128,7 +128,7 @@ def token_pieces(
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
     schema += ", tokens array<int>" * keep_tokens
-    return rows.mapInArrow(partial(_cut, tokenizer_path, capacity, end_token, keep_tokens), schema)
+    return map_batches(rows, partial(_cut, tokenizer_path, capacity, end_token, keep_tokens), schema)
 
 
 def _cut(
@@ -295,7 +295,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     keys = [c for c in pieces.columns if c != "tokens"]
     ranked = stored.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_slice").orderBy(*keys)) - 1)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return ranked.mapInArrow(partial(_place, before, places), f"{kept}, sequence_id bigint, offset bigint")
+    return map_batches(ranked, partial(_place, before, places), f"{kept}, sequence_id bigint, offset bigint")
 
 
 def _place(before: np.ndarray, places: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

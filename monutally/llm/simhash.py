@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monutally.llm.components import connected_components
-from monutally.llm.tables import map_texts, materialize
+from monutally.llm.tables import map_batches, map_texts, materialize
 
 HASH_SEED = 42
 BLOCKS = 8
@@ -81,7 +81,7 @@ def close_pairs(distinct_fingerprints: DataFrame, max_distance: int = 3) -> Data
     )
     key = F.col("fingerprint").bitwiseAND(F.col("mask"))
     dealt = keyed.repartition("mask", key).sortWithinPartitions("mask", key)
-    return dealt.mapInArrow(partial(_link_runs, max_distance), "a bigint, b bigint")
+    return map_batches(dealt, partial(_link_runs, max_distance), "a bigint, b bigint")
 
 
 def _link_runs(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

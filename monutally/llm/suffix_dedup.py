@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monutally.llm.tables import SLICE_ROWS, materialize
+from monutally.llm.tables import SLICE_ROWS, map_batches, materialize
 
 GRAM_BYTES = 32
 #: Bytes of stretches sorted together, and stretches of one anchor in a shard.
@@ -204,7 +204,7 @@ def repeated_ranges(texts: DataFrame, length: int = 400) -> DataFrame:
     """
     schema = f"id {texts.schema['id'].dataType.simpleString()}, text_hash long, anchor long, stretch long, start long, end long"
     schema += ", loops boolean"
-    found = materialize(texts.mapInArrow(partial(_find_stretches, length), schema), "stretches")
+    found = materialize(map_batches(texts, partial(_find_stretches, length), schema), "stretches")
     distinct = materialize(
         found.groupBy("anchor", "stretch").agg(
             F.count("*").alias("times"),
@@ -227,15 +227,15 @@ def repeated_ranges(texts: DataFrame, length: int = 400) -> DataFrame:
         ).alias("wanted"),
     )
     wanted = materialize(wanted.groupBy("at_id").agg(F.collect_list("wanted").alias("wanted")), "wanted-stretches")
-    cut = (
-        texts.join(wanted, F.col("id").eqNullSafe(F.col("at_id")))
-        .select("wanted", "text")
-        .mapInArrow(partial(_cut_stretches, length), "anchor long, shard long, stretch long, bytes binary")
-    )
+    holding = texts.join(wanted, F.col("id").eqNullSafe(F.col("at_id"))).select("wanted", "text")
+    schema = "anchor long, shard long, stretch long, bytes binary"
+    cut = map_batches(holding, partial(_cut_stretches, length), schema).repartition("anchor", "shard")
     ranges = materialize(
-        cut.repartition("anchor", "shard")
-        .sortWithinPartitions("anchor", "shard")
-        .mapInArrow(partial(_sort_shards, length), "stretch long, first long, end long, window long"),
+        map_batches(
+            cut.sortWithinPartitions("anchor", "shard"),
+            partial(_sort_shards, length),
+            "stretch long, first long, end long, window long",
+        ),
         "repeated-windows",
     )
     apart = ranges.where("window != 0")
@@ -284,4 +284,4 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_col: str = "doc_i
     ranges = materialize(ranges.agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("ranges")), "ranges")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
     joined = texts.join(ranges, F.col("id").eqNullSafe(F.col("at_id")), "left").select("id", "ranges", "text")
-    return joined.mapInArrow(_remove, schema)
+    return map_batches(joined, _remove, schema)

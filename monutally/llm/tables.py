@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +16,7 @@ from monutally.session import new_work_dir
 
 #: Rows turned into Python objects at a time, so that a batch of long texts is never held twice.
 SLICE_ROWS = 256
+ARCHIVE = "monutally-package.zip"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -25,6 +30,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def map_batches(
+    frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``frame.mapInArrow``, with this package sent along for executors on which it is not installed."""
+    context = frame.sparkSession.sparkContext
+    if ARCHIVE not in context._python_includes:
+        root = Path(__file__).resolve().parents[2]
+        path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="monutally-")), ARCHIVE)
+        with zipfile.ZipFile(path, "w") as archive:
+            for source in sorted((root / "monutally").rglob("*.py")):
+                archive.write(source, source.relative_to(root))
+        context.addPyFile(path)
+    return frame.mapInArrow(run, schema)
+
+
 def map_texts(
     frame: DataFrame,
     worker: Callable[[], Callable[[list], Sequence[Iterable]]],
@@ -53,7 +73,7 @@ def map_texts(
                 made = [pa.array(c, t) for c, t in zip(columns, arrow_types[len(names) :], strict=True)]
                 yield pa.RecordBatch.from_arrays(kept + made, names=out.fieldNames())
 
-    return frame.mapInArrow(run, out)
+    return map_batches(frame, run, out)
 
 
 def _schema(frame: DataFrame, schema: StructType | str) -> StructType:
