@@ -20,6 +20,8 @@ from monutally.llm.tables import map_texts, materialize
 
 _SENTENCE_END = regex.compile(r"[.!?\n]+")
 _WORD = r"\p{L}+"
+#: Inflected insults share their first letters, which count as a feature of their own.
+STEM_LETTERS = 5
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ def train(
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(-20.0 if 1 not in sizes else 20.0, {})
-    words = sample.select("label", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("word"))
+    found = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
+    stems = F.transform(found, lambda word: F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("*")))
+    words = sample.select("label", F.explode(F.array_distinct(F.concat(found, stems))).alias("word"))
     seen = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where(F.col("all") >= 3)
     # Chi-square of the word against the label.
     n, toxic = sum(sizes.values()), sizes[1]
@@ -83,7 +87,9 @@ def sentences(text: str) -> list[str]:
 
 
 def _words(sentence: str) -> list[str]:
-    return [word.strip(PUNCTUATION) for word in sentence.split()]
+    """The words of a sentence and the stems they start with, each stem marked by a star."""
+    words = [word.strip(PUNCTUATION) for word in sentence.split()]
+    return words + [word[:STEM_LETTERS] + "*" for word in words]
 
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
