@@ -9,7 +9,7 @@ Ambiguous names are never guessed: a key listed by two crosswalk rows is left ou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monutally.functions import (
@@ -20,6 +20,7 @@ from monutally.functions import (
     settlement_code,
 )
 from monutally.operators.gazetteer import settlement_codes, unit_names
+from monutally.operators.skew import same_text
 from monutally.scheme import DEFAULT_SCHEME, CodeScheme
 
 CATALOGUE_OUTPUT = ("id", "name", "municipality", "image", "adm1", "legacy_district")
@@ -85,15 +86,16 @@ def unmapped_codes(monuments: DataFrame, code_map: DataFrame, scheme: CodeScheme
     )
 
 
-def _matched(monuments: DataFrame, code_map: DataFrame, scheme: CodeScheme) -> DataFrame:
-    keys = unique_keys(code_map, scheme).select(
+def _keys(code_map: DataFrame, scheme: CodeScheme) -> DataFrame:
+    return unique_keys(code_map, scheme).select(
         F.col("koatuu_prefix").alias("key_prefix"), F.col("name").alias("key_name"), "katotth"
     )
-    catalogue = clean_catalogue(monuments, scheme)
-    cond = (legacy_prefix("legacy_district", scheme) == F.col("key_prefix")) & (
-        F.col("municipality") == F.col("key_name")
-    )
-    return catalogue.join(keys, cond, "inner")
+
+
+def _names_key(cleaned: str, scheme: CodeScheme) -> Column:
+    """Join condition: a catalogue row's district and cleaned place name are those of a crosswalk key."""
+    same_district = legacy_prefix("legacy_district", scheme) == F.col("key_prefix")
+    return same_district & same_text(F.col(cleaned), F.col("key_name"))
 
 
 def name_matches(monuments: DataFrame, code_map: DataFrame, scheme: CodeScheme = DEFAULT_SCHEME) -> DataFrame:
@@ -101,7 +103,8 @@ def name_matches(monuments: DataFrame, code_map: DataFrame, scheme: CodeScheme =
 
     Keys are unique per (prefix, name), so a catalogue row gives at most one row.
     """
-    return _matched(monuments, code_map, scheme).select("id", "name", "image", "adm1", "katotth")
+    matched = clean_catalogue(monuments, scheme).join(_keys(code_map, scheme), _names_key("municipality", scheme))
+    return matched.select("id", "name", "image", "adm1", "katotth")
 
 
 def resolve_with_legacy(
@@ -111,14 +114,16 @@ def resolve_with_legacy(
     lang: str = "EN",
     scheme: CodeScheme = DEFAULT_SCHEME,
 ) -> DataFrame:
-    """Resolved catalogue rows that also keep their legacy district code."""
+    """Resolved catalogue rows that also keep their legacy district code.
+
+    The keys meet their settlements first, so that the catalogue takes part in one join only.
+    """
     settlements = unit_names(places, "ADM4", lang).select(
         F.col("code").alias("adm4"), F.col("name").alias("settlement_name")
     )
-    matched = _matched(monuments, code_map, scheme).select(
-        "id", "name", "image", "adm1", "katotth", "legacy_district"
-    )
-    return matched.join(settlements, settlement_code("katotth", scheme) == F.col("adm4"), "inner").select(
+    places_of_keys = _keys(code_map, scheme).join(settlements, settlement_code("katotth", scheme) == F.col("adm4"))
+    catalogue = clean_catalogue(monuments, scheme).withColumnRenamed("municipality", "cleaned")
+    return catalogue.join(places_of_keys, _names_key("cleaned", scheme)).select(
         "id",
         "name",
         "image",
@@ -176,30 +181,23 @@ def resolution_status(
     settlement has two spellings. ``profile`` is a key profile of ``code_map`` already
     built by the caller, so that one aggregation of the crosswalk can serve several uses.
     """
-    profile = (profile if profile is not None else key_profile(code_map, scheme)).select(
+    profile = profile if profile is not None else key_profile(code_map, scheme)
+    is_settled = (F.col("cnt") == 1) & (settlement_code("katotth", scheme) == F.col("adm4_code"))
+    keys = profile.join(settlement_codes(places), is_settled, "left").select(
         F.col("koatuu_prefix").alias("key_prefix"),
         F.col("name").alias("key_name"),
         F.col("cnt").alias("key_rows"),
-        F.col("katotth").alias("key_katotth"),
+        F.col("adm4_code").isNotNull().alias("has_settlement"),
     )
-    codes = settlement_codes(places)
     rows = derive_codes(monuments, scheme).withColumn("cleaned", clean_place_name("municipality", scheme))
-    with_key = rows.join(
-        profile,
-        (legacy_prefix("legacy_district", scheme) == F.col("key_prefix")) & (F.col("cleaned") == F.col("key_name")),
-        "left",
-    )
-    with_settlement = with_key.join(
-        codes, (F.col("key_rows") == 1) & (settlement_code("key_katotth", scheme) == F.col("adm4_code")), "left"
-    )
     reason = (
         F.when(F.col("id").isNull(), "no_id")
         .when(F.col("municipality").isNull(), "no_place")
         .when(F.col("key_rows") > 1, "ambiguous_name")
         .when(F.col("key_rows").isNull(), "unknown_name")
-        .when(F.col("adm4_code").isNull(), "no_settlement")
+        .when(~F.col("has_settlement"), "no_settlement")
     )
-    return with_settlement.select(
+    return rows.join(keys, _names_key("cleaned", scheme), "left").select(
         "id",
         "name",
         "municipality",

@@ -218,6 +218,14 @@ def catalogue_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.catalogue_ingest(spark, monuments(spark, tables_dir), new_work_dir(spark, "cleaned_catalogue"))
 
 
+def catalogue_picture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill missing catalogue pictures from the feed, write the updated catalogue under the shared work folder
+    and return it."""
+    return jobs.catalogue_picture_job(
+        spark, monuments(spark, tables_dir), uploads(spark, tables_dir), new_work_dir(spark, "pictured_catalogue")
+    )
+
+
 def crosswalk_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the unambiguous keys and the ambiguous-key audit; return the unambiguous keys."""
     return jobs.crosswalk_keys_job(

@@ -7,11 +7,12 @@ whole resolution to run again, and a report agrees with the table it describes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monutally.operators import reports, resolve
-from monutally.operators.uploads import upload_events
+from monutally.operators.skew import same_text
+from monutally.operators.uploads import listed_ids, upload_events
 from monutally.scheme import DEFAULT_SCHEME, CodeScheme
 from monutally.sources import write_table
 
@@ -76,6 +77,49 @@ def crosswalk_keys_job(
     return spark.read.parquet(unique_path)
 
 
+def largest_pictures(uploads: DataFrame) -> DataFrame:
+    """Per monument id in the feed: the file name of its upload with the most pixels.
+
+    Among equals the smallest page id, compared as text, counts. A width or height that is
+    not a whole number counts as 0.
+    """
+
+    def whole(size: str) -> Column:
+        return F.when(F.col(size).rlike("^[0-9]+$"), F.col(size).try_cast("decimal(18,0)"))
+
+    pixels = F.coalesce(whole("width") * whole("height"), F.lit(0))
+    files = uploads.select(
+        F.explode(listed_ids("monument_id")).alias("monument"),
+        F.regexp_replace("title", "^File:", "").alias("file"),
+        F.struct((-pixels).alias("pixels"), "page_id").alias("place"),
+    )
+    return files.groupBy("monument").agg(F.min_by("file", "place").alias("file"))
+
+
+def catalogue_picture_job(
+    spark: SparkSession, monuments: DataFrame, uploads: DataFrame, output_path: str
+) -> DataFrame:
+    """Give catalogue entries without a picture the largest one uploaded for their id, write
+    the updated catalogue to ``output_path`` (failing if it exists) and return it.
+
+    ``image_source`` says where a picture comes from: catalogue, upload or none.
+    """
+    found = largest_pictures(uploads)
+    # An entry with a picture matches nothing and keeps its own.
+    wanted = F.col("image").isNull() & same_text(F.col("id"), F.col("monument"))
+    updated = monuments.join(found, wanted, "left").select(
+        "id",
+        "name",
+        F.coalesce("image", "file").alias("image"),
+        F.when(F.col("image").isNotNull(), "catalogue")
+        .when(F.col("monument").isNotNull(), "upload")
+        .otherwise("none")
+        .alias("image_source"),
+    )
+    write_table(updated, output_path, mode="errorifexists")
+    return spark.read.parquet(output_path)
+
+
 def upload_time_bounds(uploads: DataFrame) -> DataFrame:
     """Per monument string: earliest and latest readable upload time of a feed slice."""
     return (

@@ -464,7 +464,20 @@ GROUP BY adm4, municipality"""
 
 # Name -> reference SQL, for every batch report that has one. Reports with estimated
 # counts have none: only their row sets and tolerances can be checked.
+CATALOGUE_PICTURES = """WITH cited AS (
+    SELECT unnest(string_split(monument_id, ';')) AS monument, title, page_id,
+           CASE WHEN regexp_full_match(width, '[0-9]+') AND regexp_full_match(height, '[0-9]+')
+                THEN CAST(width AS HUGEINT) * CAST(height AS HUGEINT) ELSE 0 END AS pixels
+    FROM uploads),
+largest AS (
+    SELECT monument, regexp_replace(title, '^File:', '') AS file FROM cited WHERE monument <> ''
+    QUALIFY row_number() OVER (PARTITION BY monument ORDER BY pixels DESC, page_id) = 1)
+SELECT m.id, m.name, coalesce(m.image, l.file) AS image,
+       CASE WHEN m.image IS NOT NULL THEN 'catalogue' WHEN l.monument IS NOT NULL THEN 'upload' ELSE 'none' END AS image_source
+FROM monuments m LEFT JOIN largest l ON m.id = l.monument"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "catalogue_picture_job": CATALOGUE_PICTURES,
     "upload_events": UPLOAD_EVENTS,
     "derived_codes": DERIVED_CODES,
     "clean_place_names": CLEAN_PLACE_NAMES,

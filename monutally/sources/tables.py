@@ -50,7 +50,9 @@ def read_table(
 
     ``fmt`` is 'csv' or 'parquet'; by default a path ending in .csv is CSV. In CSV the
     ``keep_types`` columns (matched case-insensitively) are read as doubles, and a value
-    that is not a number becomes null instead of failing the read.
+    that is not a number becomes null instead of failing the read. ``csv_options`` override
+    ``CSV_OPTIONS``: with ``multiLine`` set to 'false', for files without line breaks inside
+    fields, Spark reads a large file in several tasks.
     """
     fmt = fmt or _detect_format(path)
     numeric = {c.lower() for c in keep_types}
@@ -81,25 +83,33 @@ def table_path(tables_dir: str, name: str) -> str:
     return parquet
 
 
-def read_catalogue(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_catalogue(
+    spark: SparkSession, path: str, fmt: str | None = None, csv_options: dict[str, str] | None = None
+) -> DataFrame:
     """Monument catalogue, all text, without the stale district column ``adm2``."""
-    return read_table(spark, path, fmt).drop("adm2")
+    return read_table(spark, path, fmt, csv_options=csv_options).drop("adm2")
 
 
-def read_crosswalk(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_crosswalk(
+    spark: SparkSession, path: str, fmt: str | None = None, csv_options: dict[str, str] | None = None
+) -> DataFrame:
     """Legacy-to-current code crosswalk: katotth, koatuu, category, name."""
-    return read_table(spark, path, fmt)
+    return read_table(spark, path, fmt, csv_options=csv_options)
 
 
-def read_gazetteer(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_gazetteer(
+    spark: SparkSession, path: str, fmt: str | None = None, csv_options: dict[str, str] | None = None
+) -> DataFrame:
     """Gazetteer of settlements with the ADM0-ADM4 codes and names, lower-case columns."""
-    df = read_table(spark, path, fmt, keep_types=GAZETTEER_NUMERIC)
+    df = read_table(spark, path, fmt, keep_types=GAZETTEER_NUMERIC, csv_options=csv_options)
     return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
 
 
-def read_uploads(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_uploads(
+    spark: SparkSession, path: str, fmt: str | None = None, csv_options: dict[str, str] | None = None
+) -> DataFrame:
     """Upload feed as a batch table with its 15 text columns in file order."""
-    df = read_table(spark, path, fmt)
+    df = read_table(spark, path, fmt, csv_options=csv_options)
     return df.select(*UPLOAD_COLUMNS)
 
 

@@ -73,14 +73,17 @@ def start_windowed(
 ) -> StreamingQuery:
     """Windowed leaderboard, each window appended once when the watermark closes it.
 
-    Rows arriving for a window that is already closed are dropped. ``preview_rows``
+    Rows arriving for a window that is already closed are dropped. Each batch is written
+    in order of its counts, the largest first. ``preview_rows``
     prints each batch's leading rows by count on the console. ``sink`` replaces the
     default append sink on ``output_path`` with another batch function.
     """
     events = _events(spark, input_dir, max_files_per_trigger)
     board = leaderboards.windowed(events, region_names, window=window, delay=delay, exact=exact)
     if sink is None:
-        sink = AppendOnce(output_path, order=[F.desc("monuments_pictured")], preview_rows=preview_rows)
+        sink = AppendOnce(
+            output_path, order=[F.desc("monuments_pictured")], preview_rows=preview_rows, sort_output=True
+        )
     return _start(board, "append", sink, checkpoint_path, "windowed_leaderboard", available_now, processing_time)
 
 

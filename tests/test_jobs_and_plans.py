@@ -180,3 +180,39 @@ def test_scans_skip_columns_no_report_needs(spark, tables, name):
             assert not any(f"{c}:" in schema for c in UNUSED_UPLOAD_COLUMNS), (name, schema)
         if "monuments.parquet" in line and name != "catalogue_duplicate_ids":
             assert not any(f"{c}:" in schema for c in UNUSED_CATALOGUE_COLUMNS), (name, schema)
+
+
+def test_missing_pictures_come_from_the_largest_upload(spark):
+    # Made-up catalogue entries and uploads.
+    monuments = spark.createDataFrame(
+        [
+            ("07-1", "Mill", "own.jpg"),
+            ("07-1", "Mill again", None),
+            ("07-2", "Gate", None),
+            ("07-3", "Well", None),
+            ("07-4 ", "Barn", None),
+            (None, "Nameless", None),
+        ],
+        "id string, name string, image string",
+    )
+    files = [
+        ("File:small.jpg", "9", "07-1", "10", "10"),
+        ("File:large.jpg", "8", "07-1;07-2", "30", "40"),
+        ("File:large.jpg", "8", "07-1;07-2", "30", "40"),
+        ("same size.jpg", "70", "07-2", "40", "30"),
+        ("File:odd size.jpg", "1", "07-2", "9e9", "9e9"),
+        ("File:File:sizeless.jpg", "5", "07-3", None, "7"),
+        ("File:barn.jpg", "6", "07-4", "5", "5"),
+    ]
+    uploads = spark.createDataFrame(files, "title string, page_id string, monument_id string, width string, height string")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "pictured")
+    got = jobs.catalogue_picture_job(spark, monuments, uploads, path).collect()
+    assert {r.name: (r.image, r.image_source) for r in got} == {
+        "Mill": ("own.jpg", "catalogue"),
+        "Mill again": ("large.jpg", "upload"),
+        "Gate": ("same size.jpg", "upload"),
+        "Well": ("File:sizeless.jpg", "upload"),
+        "Barn": (None, "none"),
+        "Nameless": (None, "none"),
+    }
+    assert len(got) == 6

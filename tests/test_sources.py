@@ -46,3 +46,19 @@ def test_upload_stream_binds_columns_by_position(spark):
     query.awaitTermination()
     row = spark.sql("SELECT author, upload_date, monument_id FROM positional_feed").first()
     assert tuple(row) == ("Ostap", "2015-09-12 16:40:05", "68-105-0310;")
+
+
+def test_csv_without_line_breaks_is_read_in_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = "".join(f"{i:05d};{'x' * 40}\n" for i in range(20_000))
+    path = write(os.path.join(folder, "monuments.csv"), "id;name\n" + rows)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "128k")
+    try:
+        whole = read_catalogue(spark, path, csv_options={"sep": ";"})
+        split = read_catalogue(spark, path, csv_options={"sep": ";", "multiLine": "false"})
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.count() == split.distinct().count() == whole.count() == 20_000
+    finally:
+        spark.conf.set(key, before)

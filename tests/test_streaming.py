@@ -256,3 +256,20 @@ def test_dedup_with_bounded_memory_still_drops_close_repeats(spark, run_dir):
     os.utime(path, (2000, 2000))
     drain(jobs.start_deduplicated_events(spark, feed, out, chk, forget_after="1 hour"))
     assert [(r.page_id, r.monument) for r in read_appended(spark, out).collect()] == [("a.csv-0", "14-101-0001")]
+
+
+def test_windowed_batches_are_written_in_order(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    counts = [n * 37 % 101 for n in range(1, 101)]
+    rows = [(f"author {n}", "2021-05-01T08:02:00Z", ";".join(f"0-{n}-{k}" for k in range(n))) for n in counts]
+    write_feed(feed, "1.csv", rows, 1000)
+    write_feed(feed, "2.csv", [("Later", "2021-05-03T08:00:00Z", "z")], 2000)
+    drain(windowed_run(spark, run_dir, spark.createDataFrame([], NAMES)))
+    written = []
+    for folder, _, names in os.walk(os.path.join(run_dir, "out")):
+        for name in names:
+            if name.endswith(".parquet") and "batch_id" in folder:
+                file = spark.read.parquet(os.path.join(folder, name))
+                written.append([row.monuments_pictured for row in file.collect()])
+    assert sorted(sum(written, [])) == sorted(counts)
+    assert all(part == sorted(part, reverse=True) for part in written)
