@@ -18,13 +18,22 @@ from monutally.llm.tables import map_texts
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 #: UTF-8 size up to which a band holds, and the lowest and highest compressed share of a text in it. Below 256 bytes the
-#: frame and the first occurrences outweigh any repetition.
+#: frame and the first occurrences outweigh any repetition. The upper limits lie just above what manual pages in two
+#: dozen languages reach at the smallest size of a band; base64 text stays above 0.75 at any size.
 BANDS: list[tuple[float, float, float]] = [
     (127, 0.0, 9.0),
     (255, 0.30, 1.10),
-    (1_023, 0.25, 0.90),
-    (4_095, 0.18, 0.80),
-    (float("inf"), 0.12, 0.75),
+    (383, 0.25, 0.88),
+    (511, 0.25, 0.83),
+    (639, 0.25, 0.82),
+    (767, 0.25, 0.81),
+    (895, 0.25, 0.79),
+    (1_023, 0.25, 0.775),
+    (1_535, 0.18, 0.77),
+    (2_047, 0.18, 0.70),
+    (4_095, 0.18, 0.66),
+    (8_191, 0.12, 0.60),
+    (float("inf"), 0.12, 0.52),
 ]
 #: A long text is also compressed in chunks, so that junk in one part does not hide behind the rest. It is rejected
 #: if more than this share of its full chunks leaves the band for their size.
