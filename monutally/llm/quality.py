@@ -35,10 +35,10 @@ BANDS: list[tuple[float, float, float]] = [
     (8_191, 0.12, 0.60),
     (float("inf"), 0.12, 0.52),
 ]
-#: A long text is also compressed in chunks, so that junk in one part does not hide behind the rest. It is rejected
-#: if more than this share of its full chunks leaves the band for their size.
-CHUNK_BYTES = 4_095
-MAX_BAD_CHUNKS = 0.25
+#: A text longer than this is also compressed in chunks, so that junk in one part does not hide behind the rest. It is
+#: rejected if chunks outside the band for their size cover more than this share of it.
+CHUNK_BYTES = 1_024
+MAX_BAD_SHARE = 0.25
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -77,6 +77,18 @@ def _in_band(size: int, compressed: int) -> bool:
     return low <= compressed / size <= high
 
 
+def _bad_bytes(data: bytes, compress: Callable[[bytes], bytes]) -> int:
+    """How many bytes lie in chunks outside their band. The last chunk ends with the text and may overlap the one before."""
+    if len(data) <= CHUNK_BYTES:
+        return 0
+    count = reached = 0
+    for start in (*range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES), len(data) - CHUNK_BYTES):
+        if not _in_band(CHUNK_BYTES, len(compress(data[start : start + CHUNK_BYTES]))):
+            count += start + CHUNK_BYTES - max(start, reached)
+            reached = start + CHUNK_BYTES
+    return count
+
+
 def checker(level: int = 3) -> Callable[[list[str | None]], list[tuple]]:
     """A function from texts to their statistics, compressed share and whether that is in its band."""
     compress = zstandard.ZstdCompressor(level=level, write_content_size=False).compress
@@ -86,9 +98,7 @@ def checker(level: int = 3) -> Callable[[list[str | None]], list[tuple]]:
         if not data:
             return *statistics(""), 0.0, False
         whole = len(compress(data))
-        chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-        bad = sum(not _in_band(len(chunk), len(compress(chunk))) for chunk in chunks) if len(chunks) > 1 else 0
-        fits = _in_band(len(data), whole) and bad <= MAX_BAD_CHUNKS * len(chunks)
+        fits = _in_band(len(data), whole) and _bad_bytes(data, compress) <= MAX_BAD_SHARE * len(data)
         return *statistics(text), whole / len(data), fits
 
     return lambda texts: list(zip(*map(one, texts), strict=True))
