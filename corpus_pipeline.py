@@ -16,6 +16,13 @@ from monutally.llm import decontaminate, language_id, packing, secret_scan, simh
 from monutally.llm.tables import materialize
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number in ``_row``, as ids can repeat or be null.
+
+    They are written, so that a row keeps its number however often Spark reads it.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; those without letters or between two languages go."""
@@ -25,10 +32,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_distance=3)
-    first = groups.where(F.col("id") == F.col("component")).select(F.col("id").alias("_id"))
-    return docs.join(first, F.col("doc_id") == F.col("_id"), "left_semi")
+    """One document of each group of near-duplicates: that with the smallest id, and of repeated rows any one.
+
+    A document without an id stays only if no document of its group has one.
+    """
+    docs = with_row_key(docs)
+    ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("order"), "text")
+    groups = simhash.near_duplicates(ranked, shingle=3, max_distance=3, id_col="order")
+    first = groups.where(F.col("id._row") == F.col("component._row")).select("id._row")
+    return docs.join(first, "_row", "left_semi").drop("_row")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

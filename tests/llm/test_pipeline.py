@@ -41,3 +41,12 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tables):
 
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(seen[3])
+
+
+def test_repeated_rows_leave_one_document(spark, tables):
+    plain = spark.read.parquet(f"{tables}/documents.parquet").where(F.length("text") > 800).orderBy("doc_id").limit(20)
+    repeated = plain.orderBy("doc_id").limit(1)
+    once = corpus_pipeline.keep_one_of_each_group(spark, plain, tables)
+    found = corpus_pipeline.keep_one_of_each_group(spark, plain.union(repeated).union(repeated), tables)
+    ids = sorted(r.doc_id for r in found.collect())
+    assert repeated.first().doc_id in ids and ids == sorted(r.doc_id for r in once.collect())
