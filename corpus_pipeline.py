@@ -26,9 +26,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; those without letters or between two languages go."""
-    found = language_id.identify(docs, language_id.train(docs))
-    kept = found.where(~F.col("rejected")).select(F.col("id").alias("_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
+    docs = with_row_key(docs)
+    found = language_id.identify(docs, language_id.train(docs), id_col="_row")
+    kept = found.where(~F.col("rejected")).select(F.col("id").alias("_row"))
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontaminate.find_contamination(docs, benchmark).select(F.col("id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left_anti")
+    docs = with_row_key(docs)
+    found = decontaminate.find_contamination(docs, benchmark, id_col="_row").select(F.col("id").alias("_row")).distinct()
+    return docs.join(found, "_row", "left_anti").drop("_row")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

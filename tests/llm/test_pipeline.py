@@ -17,23 +17,28 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tables):
     text = plain.first().text
     # Made-up rows: a copy, a leaked passage, a credential, and texts without a language.
     shuffled = " ".join(sorted(text.split()))
+    other = " ".join(sorted(plain.orderBy(F.desc("doc_id")).first().text.split()))
     rows = [
         (900_001, text),
         (900_002, f"{shuffled[:700]} {passage}"),
         (900_003, f"{shuffled} password=abcdef123"),
         (900_004, None),
         (900_005, "12 34"),
+        (None, other),
+        (None, f"{other[:700]} {passage}"),
     ]
     extra = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], plain.schema)
     plain.union(extra).write.parquet(os.path.join(folder, "documents.parquet"))
     benchmark.write.parquet(os.path.join(folder, "benchmark.parquet"))
 
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
-    seen = []
+    seen, unnamed = [], []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, folder)
         assert docs.columns == documents.columns
         seen.append({r.doc_id: r.text for r in docs.collect()})
+        unnamed.append(docs.where("doc_id IS NULL").count())
+    assert unnamed == [2, 2, 1, 1]
     assert {900_004, 900_005}.isdisjoint(seen[0]) and 900_001 in seen[0]
     assert 900_001 not in seen[1] and 900_002 in seen[1]
     assert 900_002 not in seen[2] and 900_003 in seen[2]
