@@ -123,18 +123,25 @@ def is_random(value: Column) -> Column:
     return ~value.rlike(ALLOWED) & (highest_entropy(value) >= limit)
 
 
+def _covered(span: Column, others: Column) -> Column:
+    """Whether ``others``, ordered by their starts, together cover all of ``span``."""
+
+    def step(reached: Column, other: Column) -> Column:
+        return F.when(other["start"] <= reached, F.greatest(reached, other["end"])).otherwise(reached)
+
+    return F.aggregate(others, span["start"], step) >= span["end"]
+
+
 def with_secrets(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the columns ``_found`` and ``_added`` to every row.
 
-    ``_found`` has the spans of the patterns and ``_added`` the random-looking strings that none of them touches,
+    ``_found`` has the spans of the patterns and ``_added`` the random-looking strings that these do not cover fully,
     both as an array of (start, rank, kind, end) in order, in code points with the end exclusive. A null text has none.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = [_labelled(_known(text, *rule), kind, rank) for rank, (kind, rule) in enumerate(PATTERNS.items())]
     random = F.filter(_matches(text, CANDIDATE), lambda s: is_random(s["value"]))
-    apart = F.filter(
-        "_added", lambda r: ~F.exists("_found", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))
-    )
+    apart = F.filter("_added", lambda r: ~_covered(r, F.col("_found")))
     return documents.withColumns({"_found": F.sort_array(F.concat(*found)), "_added": random}).withColumn(
         "_added", _labelled(apart, ENTROPY, len(PATTERNS))
     )
