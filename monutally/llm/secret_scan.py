@@ -29,9 +29,14 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 WINDOW_CHARS = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 #: Character classes, the first that fits a string counts, and the bits per character that mark a secret in each.
+#: Strings of digits never reach their limit, on purpose: ids and large numbers look as random as a key. Letters alone
+#: have limits that about 3% of long words in one case and 4% of identifiers in mixed case reach.
 CLASS_LIMITS: list[tuple[str, float]] = [
     (r"^[0-9]+$", 9.0),
     (r"^[0-9a-fA-F]+$", 3.0),
+    (r"^[a-z]+$", 3.75),
+    (r"^[A-Z]+$", 3.75),
+    (r"^[A-Za-z]+$", 3.95),
     (r"^[A-Za-z_/=+-]+$", 4.1),
     (r"^[A-Za-z0-9+/_=-]+$", 3.7),
 ]
