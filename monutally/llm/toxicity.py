@@ -20,6 +20,7 @@ from monutally.llm.tables import map_texts, materialize
 
 _SENTENCE_END = regex.compile(r"[.!?\n]+")
 _WORD = r"\p{L}+"
+_WORDS = regex.compile(_WORD)
 #: Inflected insults share their first letters, which count as a feature of their own.
 STEM_LETTERS = 5
 
@@ -88,13 +89,10 @@ def sentences(text: str) -> list[str]:
 
 def _words(sentence: str) -> list[str]:
     """The words of a sentence and the stems they start with, each stem marked by a star."""
-    words = [word.strip(PUNCTUATION) for word in sentence.split()]
+    words = _WORDS.findall(sentence)
     return words + [word[:STEM_LETTERS] + "*" for word in words]
 
 
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
 def _fit(
     bags: list[list[list[int]]], labels: np.ndarray, words: int, share: list[float], steps: int = 400, decay: float = 1e-4
 ) -> tuple[float, np.ndarray]:
