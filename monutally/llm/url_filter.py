@@ -47,14 +47,33 @@ def _address(url: Column) -> Column:
     return F.when(host(url) != "", F.concat(host(url), F.regexp_replace(path(url), "/+$", ""), query))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+
+    def step(taken: Column, part: Column) -> Column:
+        up = F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1)))
+        return F.when(part == ".", taken).when(part == "..", up).otherwise(F.concat(taken, F.array(part)))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+
+
 def _target(url: Column, html: Column, pattern: str) -> Column:
-    """Where a page's html points, relative to the page's host if it starts with a single slash."""
+    """Where a page's html points; null without a link, and for links within the page or to no web address.
+
+    A target without a host is relative to the page's host, to its folder or, if it is a query alone, to its path.
+    """
     link = F.replace(F.regexp_extract(F.coalesce(html, F.lit("")), pattern, 1), F.lit("&amp;"), F.lit("&"))
     scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
+    site = F.concat(scheme, F.lit("://"), host(url))
+    folder = F.concat(F.regexp_extract(path(url), "(?s)^(.*)/", 1), F.lit("/"))
+    steps, query = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"[?#].*$", 0)
     return (
         F.when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
-        .when(link.startswith("/"), F.concat(scheme, F.lit("://"), host(url), link))
-        .when(link.contains("://"), link)
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike("^([A-Za-z][A-Za-z0-9+.-]*:|#|$)"), None)
+        .when(link.startswith("?"), F.concat(site, path(url), link))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, steps)), query))
     )
 
 
