@@ -10,7 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monutally.llm import decontaminate, language_id, packing, secret_scan, simhash, toxicity, url_filter
+from monutally.llm import (
+    decontaminate,
+    language_id,
+    packing,
+    phrases,
+    secret_scan,
+    shingle_sets,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from monutally.llm.quality import check_quality
 from monutally.llm.suffix_dedup import remove_repeats
 from monutally.llm.token_counts import count_tokens
@@ -137,3 +147,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def shared_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share at least 85% of their five-word shingles with others, and the one of each group to keep."""
+    groups = shingle_sets.near_duplicates(_table(spark, folder, "documents"), length=5, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose parts belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"), threshold=30, longest=4, covered_percent=80, top=2000)
