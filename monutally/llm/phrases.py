@@ -27,13 +27,14 @@ BREAK = b"\xff"
 _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 #: Bytes of text split into words at a time, and hashes counted together before they are shuffled.
 CHUNK_BYTES = 4 << 20
-HASHES_AT_ONCE = 4 << 20
+HASHES_AT_ONCE = 2 << 20
 #: Bytes of text behind each range of hashes, and the fewest ranges.
 RANGE_BYTES = 256 << 20
 LEAST_RANGES = 32
 #: Size of the filter that tells the second pass which hashes survived. Where it fills up, more is counted, never less.
 FILTER_BYTES = 16 << 20
-WORDS_IN_CACHE = 1 << 20
+#: Hashes of words kept for each language.
+WORDS_IN_CACHE = 1 << 17
 
 
 class _Words(dict):
@@ -113,22 +114,23 @@ def _packed(held: list[np.ndarray], ranges: int) -> pa.RecordBatch:
     hashes, counts = np.unique(np.concatenate(held), return_counts=True)
     bounds = np.searchsorted(_range_of(hashes, ranges), np.arange(ranges + 1))
     rows = [
-        (part, hashes[a:b].astype(np.uint32).tobytes(), counts[a:b].astype(np.uint32).tobytes(), int(counts[a:b].sum()))
+        (part, hashes[a:b].astype(np.uint32).tobytes(), counts[a:b].astype(np.uint32).tobytes())
         for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))
         if b > a
     ]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "keys", "counts", "mass"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "keys", "counts"])
 
 
 class Summary:
-    """Misra-Gries summary of a stream of keys with counts.
+    """Misra-Gries summary of a stream of keys with counts, for finding those that occur ``threshold`` times.
 
     It keeps at most ``capacity`` keys. Beyond that, the count of the largest key that has no place is taken off all.
-    ``lost`` is what was taken off altogether: at most the sum of all counts divided by ``capacity + 1``.
+    ``lost`` is what was taken off altogether. It is at most the sum of all counts divided by ``capacity + 1``, and
+    so below the threshold if the capacity fits. If it does not, the summary grows rather than lose a frequent key.
     """
 
-    def __init__(self, capacity: int) -> None:
-        self.capacity = capacity
+    def __init__(self, capacity: int, threshold: int) -> None:
+        self.capacity, self.threshold = capacity, threshold
         self.lost = 0
         self.keys, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
         self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -151,32 +153,30 @@ class Summary:
         self.counts = np.add.reduceat(counts[order], starts) if len(starts) else counts
         excess = len(self.keys) - self.capacity
         if excess > 0:
-            cut = np.partition(self.counts, excess - 1)[excess - 1]
-            self.lost += int(cut)
+            cut = min(int(np.partition(self.counts, excess - 1)[excess - 1]), self.threshold - 1 - self.lost)
+            self.lost += cut
             kept = self.counts > cut
             self.keys, self.counts = self.keys[kept], self.counts[kept] - cut
 
-    def at_least(self, threshold: int) -> np.ndarray:
+    def frequent(self) -> np.ndarray:
         """All keys that may have occurred ``threshold`` times, among them every one that has."""
         self.merge()
-        return self.keys[self.counts + self.lost >= threshold]
+        return self.keys[self.counts + self.lost >= self.threshold]
 
 
 def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
     return keys.astype(np.uint64) * np.uint64(bits) >> np.uint64(32)
 
 
-def _survivors(
-    threshold: int, masses: dict[int, int], bits: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _survivors(threshold: int, capacity: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One range after another: the part of the filter for its frequent hashes."""
     rows = (row for batch in batches for row in zip(*(batch.column(i) for i in range(3)), strict=True))
     for part, group in groupby(rows, key=lambda row: row[0].as_py()):
-        summary = Summary(masses[part] // threshold + 1)
+        summary = Summary(capacity, threshold)
         for _, keys, counts in group:
             summary.add(np.frombuffer(keys.as_py(), np.uint32), np.frombuffer(counts.as_py(), np.uint32))
         marks = np.zeros(bits, np.uint8)
-        marks[_slots(summary.at_least(threshold), bits)] = 1
+        marks[_slots(summary.frequent(), bits)] = 1
         yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(marks).tobytes()])], names=["part", "bits"])
 
 
@@ -215,15 +215,13 @@ def frequent_phrases(
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(LEAST_RANGES, size // RANGE_BYTES)
     bits = FILTER_BYTES // ranges * 8
-    packed = materialize(
-        map_batches(rows, partial(_hash_batches, longest, ranges), "part long, keys binary, counts binary, mass long"),
-        "sequence-hashes",
-    )
-    masses = dict(packed.groupBy("part").agg(F.sum("mass")).collect())  # one row a range
-    dealt = packed.select("part", "keys", "counts").repartition(ranges, "part").sortWithinPartitions("part")
-    found = map_batches(dealt, partial(_survivors, threshold, masses, bits), "part long, bits binary")
+    # A word and the gap after it take two bytes or more, which bounds the number of sequences.
+    capacity = longest * (size // 2 + 1) // ranges // threshold + 1
+    packed = map_batches(rows, partial(_hash_batches, longest, ranges), "part long, keys binary, counts binary")
+    dealt = packed.repartition(ranges, "part").sortWithinPartitions("part")
+    found = map_batches(dealt, partial(_survivors, threshold, capacity, bits), "part long, bits binary")
     marks = np.zeros((ranges, bits // 8), np.uint8)
-    for part, part_marks in found.toLocalIterator():
+    for part, part_marks in found.collect():  # FILTER_BYTES altogether
         marks[part] = np.frombuffer(part_marks, np.uint8)
     known = documents.sparkSession.sparkContext.broadcast(marks.tobytes())
     schema = "lang string, phrase string, size int, times long"

@@ -231,8 +231,8 @@ def near_duplicates(
     distinct = materialize(
         sets.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(F.min("id").alias("first_id"), F.min(F.struct("text_key", "n_shingles", "bands", "marks")).alias("own"))
-        .select("node", "first_id", "own.*"),
+        .agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key", "n_shingles", "bands", "marks")).alias("first"))
+        .select("node", F.col("first.id").alias("first_id"), "first.text_key", "first.n_shingles", "first.bands", "first.marks"),
         "distinct-shingle-sets",
     )
     members = map_batches(
@@ -240,7 +240,7 @@ def near_duplicates(
     )
     similar = map_batches(members.repartition("key").sortWithinPartitions("key"), _link_bands, "a binary, b binary")
     groups = connected_components(similar).withColumnRenamed("component", "group")
-    grouped = materialize(distinct.join(groups, "node").select("group", "node", "text_key", "n_shingles"), "similar-documents")
+    grouped = materialize(distinct.join(groups, "node").select("group", "node", "first_id", "text_key", "n_shingles"), "similar-documents")
     links = connected_components(_confirmed(keyed, grouped, length, percent))
     named = distinct.join(links, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("root"))
     roots = named.groupBy("root").agg(F.min("first_id").alias("component"))
@@ -256,8 +256,10 @@ def _confirmed(texts: DataFrame, grouped: DataFrame, length: int, percent: int)
     parts = F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts")
     sized = grouped.join(grouped.groupBy("group").agg(parts), "group")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    placed = sized.select("text_key", "group", "parts", own.alias("own"))
-    once = texts.join(placed, "text_key").dropDuplicates(["text_key"])
+    placed = sized.select("first_id", F.col("text_key").alias("first_key"), "group", "parts", own.alias("own"))
+    # Joined by id as well, the copies of a text are spread. The plan is the same however few groups there are.
+    own_text = (F.col("text_key") == F.col("first_key")) & F.col("id").eqNullSafe(F.col("first_id"))
+    once = texts.join(placed.hint("merge"), own_text).dropDuplicates(["id", "text_key"])
     pairs = once.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "group", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "text"
     )
