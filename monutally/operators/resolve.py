@@ -28,9 +28,15 @@ PROFILE_COLUMNS = ("koatuu_prefix", "name", "cnt", "katotth", "koatuu", "categor
 RESOLVED_COLUMNS = ("id", "name", "image", "adm1", "katotth", "adm4", "municipality", "adm2", "adm3")
 
 
-def derive_codes(monuments: DataFrame, scheme: CodeScheme = DEFAULT_SCHEME) -> DataFrame:
-    """Catalogue rows with the region unit code and legacy district derived from the id."""
+def derive_codes(
+    monuments: DataFrame, scheme: CodeScheme = DEFAULT_SCHEME, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Catalogue rows with the region unit code and legacy district derived from the id.
+
+    ``keep`` names further catalogue columns to carry along.
+    """
     return monuments.select(
+        *keep,
         "id",
         "name",
         "municipality",
@@ -173,13 +179,15 @@ def resolution_status(
     places: DataFrame,
     scheme: CodeScheme = DEFAULT_SCHEME,
     profile: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Every catalogue row with its cleaned name, whether it resolves, and if not, why.
+    """Every catalogue row with its cleaned name, its settlement if it resolves, and if not, why.
 
     ``reason`` is the first that applies: no_id, no_place, ambiguous_name, unknown_name,
     no_settlement; it is null for a row that resolves. A row counts once even when its
     settlement has two spellings. ``profile`` is a key profile of ``code_map`` already
     built by the caller, so that one aggregation of the crosswalk can serve several uses.
+    ``keep`` names further catalogue columns to carry along.
     """
     profile = profile if profile is not None else key_profile(code_map, scheme)
     is_settled = (F.col("cnt") == 1) & (settlement_code("katotth", scheme) == F.col("adm4_code"))
@@ -187,17 +195,18 @@ def resolution_status(
         F.col("koatuu_prefix").alias("key_prefix"),
         F.col("name").alias("key_name"),
         F.col("cnt").alias("key_rows"),
-        F.col("adm4_code").isNotNull().alias("has_settlement"),
+        "adm4_code",
     )
-    rows = derive_codes(monuments, scheme).withColumn("cleaned", clean_place_name("municipality", scheme))
+    rows = derive_codes(monuments, scheme, keep).withColumn("cleaned", clean_place_name("municipality", scheme))
     reason = (
         F.when(F.col("id").isNull(), "no_id")
         .when(F.col("municipality").isNull(), "no_place")
         .when(F.col("key_rows") > 1, "ambiguous_name")
         .when(F.col("key_rows").isNull(), "unknown_name")
-        .when(~F.col("has_settlement"), "no_settlement")
+        .when(F.col("adm4_code").isNull(), "no_settlement")
     )
     return rows.join(keys, _names_key("cleaned", scheme), "left").select(
+        *keep,
         "id",
         "name",
         "municipality",
@@ -205,5 +214,6 @@ def resolution_status(
         "image",
         "adm1",
         "legacy_district",
+        F.when(reason.isNull(), F.col("adm4_code")).alias("adm4"),
         reason.alias("reason"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monutally.operators import activity, audits, fuzzy, gazetteer, leaderboards, reports, resolve
+from monutally.operators import activity, audits, fuzzy, gazetteer, leaderboards, nearby, reports, resolve
 from monutally.operators.uploads import deduplicated_upload_events as dedup_events
 from monutally.operators.uploads import upload_events as normalise
 from monutally.plans import jobs
@@ -130,6 +130,25 @@ def unresolved_monuments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.where(F.col("reason").isNotNull()).select("id", "municipality", "cleaned", "reason")
 
 
+def catalogue_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue entry with its settlement, by place name or else by its coordinates."""
+    return jobs.catalogue_location_job(
+        spark,
+        monuments(spark, tables_dir),
+        code_map(spark, tables_dir),
+        places(spark, tables_dir),
+        new_work_dir(spark, "located-catalogue"),
+    )
+
+
+def unpictured_monument_groups(spark: SparkSession, tables_dir: str, km: float = 2.0) -> DataFrame:
+    """Monuments without a picture, grouped into photo trips with steps of at most ``km``."""
+    catalogue = monuments(spark, tables_dir)
+    positions = nearby.usable_coordinates(catalogue.select("id", "lat", "lon"))
+    groups = nearby.groups_within(positions.join(nearby.unpictured_ids(catalogue), "id", "left_semi"), km)
+    return groups.withColumnRenamed("members", "monuments")
+
+
 def fuzzy_name_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unique keys one character edit away from catalogue names that match no key."""
     profile = resolve.key_profile(code_map(spark, tables_dir))

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monutally.operators import reports, resolve
+from monutally.operators.nearby import nearest, usable_coordinates
 from monutally.operators.skew import same_text
 from monutally.operators.uploads import listed_ids, upload_events
 from monutally.scheme import DEFAULT_SCHEME, CodeScheme
-from monutally.sources import write_table
+from monutally.sources import read_catalogue, write_table
 
 VERSION_COLUMN = "version"
 UPLOAD_TIMES_COLUMNS = ("monument", "first_upload_ts", "last_upload_ts")
@@ -56,6 +57,61 @@ def catalogue_ingest(
     return spark.read.parquet(output_path)
 
 
+def import_catalogue(
+    spark: SparkSession,
+    csv_path: str,
+    output_path: str,
+    separator: str = ",",
+    quote: str = '"',
+    line_breaks_in_text: bool = True,
+) -> DataFrame:
+    """Import the catalogue from header CSV files, write it to ``output_path`` (failing if it exists) and return it.
+
+    Columns bind by their header names and every value is kept as text, character for character; an empty one becomes
+    null, and the stale ``adm2`` is dropped. A quote inside quoted text is written twice. Lines end in U+000A. Without
+    ``line_breaks_in_text``, large files are read in several tasks.
+    """
+    options = {
+        "sep": separator,
+        "quote": quote,
+        "escape": quote,
+        "multiLine": str(line_breaks_in_text).lower(),
+        "lineSep": "\n",
+        "maxCharsPerColumn": "-1",
+    }
+    write_table(read_catalogue(spark, csv_path, fmt="csv", csv_options=options), output_path, mode="errorifexists")
+    return spark.read.parquet(output_path)
+
+
+def catalogue_location_job(
+    spark: SparkSession,
+    monuments: DataFrame,
+    code_map: DataFrame,
+    places: DataFrame,
+    output_path: str,
+    scheme: CodeScheme = DEFAULT_SCHEME,
+) -> DataFrame:
+    """Give every catalogue entry a current settlement, write the result to ``output_path`` (failing if it exists) and
+    return it.
+
+    ``method`` is 'name' where the place name resolves, 'nearest' where the entry's coordinates lead to the nearest
+    settlement, ``distance_km`` away, and 'none' where there is neither.
+    """
+    status = usable_coordinates(resolve.resolution_status(monuments, code_map, places, scheme, keep=("lat", "lon")))
+    settlements = usable_coordinates(places.select("adm4_pcode", "lat", "lon"))
+    near = nearest(status.where(F.col("reason").isNotNull()), settlements, "adm4_pcode")
+    near = near.withColumnsRenamed({"lat": "at_lat", "lon": "at_lon"})
+    unresolved = F.col("reason").isNotNull() & (F.col("lat") == F.col("at_lat")) & (F.col("lon") == F.col("at_lon"))
+    located = status.join(near, unresolved, "left").select(
+        "id",
+        F.coalesce("adm4", "nearest").alias("adm4"),
+        F.when(F.col("reason").isNull(), "name").when(F.col("nearest").isNotNull(), "nearest").otherwise("none").alias("method"),
+        "distance_km",
+    )
+    write_table(located, output_path, mode="errorifexists")
+    return spark.read.parquet(output_path)
+
+
 def crosswalk_keys_job(
     spark: SparkSession,
     code_map: DataFrame,

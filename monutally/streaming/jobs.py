@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monutally.operators import leaderboards
+from monutally.operators.nearby import unpictured_ids
 from monutally.operators.uploads import upload_events
 from monutally.sources.tables import read_upload_stream
 from monutally.streaming.sinks import AppendOnce, ReplaceSnapshot
@@ -135,18 +136,20 @@ def start_cumulative(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     preview_rows: int = 0,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Running leaderboard over the whole feed; the table is replaced after each batch.
 
     No watermark: state is never evicted and rows with unreadable times count.
-    ``preview_rows`` prints the first rows of each batch's leaderboard.
+    ``preview_rows`` prints the first rows of each batch's leaderboard. ``sink`` replaces
+    the default snapshot sink on ``output_path`` with another batch function.
     """
     events = _events(spark, input_dir, max_files_per_trigger)
     if exact:
         board = leaderboards.cumulative_exact_stream(events, region_names)
     else:
         board = leaderboards.cumulative(events, region_names, exact=False)
-    sink = ReplaceSnapshot(output_path, preview_rows=preview_rows)
+    sink = sink or ReplaceSnapshot(output_path, preview_rows=preview_rows)
     return _start(board, "complete", sink, checkpoint_path, "cumulative_leaderboard", available_now, processing_time)
 
 
@@ -184,6 +187,32 @@ def start_ingest(
     )
 
 
+def start_newly_pictured(
+    spark: SparkSession,
+    input_dir: str,
+    monuments: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append each catalogue monument without a picture once, when its first upload arrives.
+
+    Columns: monument, region and the page_id of an upload that shows it. ``monuments`` is the
+    catalogue; an id with a picture in any of its rows is not reported, and ids compare exactly.
+    Uploads of other monuments are dropped before the state, which therefore remembers at most
+    one entry per catalogue id, across batches and restarts.
+    """
+    feed = read_upload_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
+    wanted = unpictured_ids(monuments).withColumnRenamed("id", "monument")
+    events = upload_events(feed, keep=("page_id",)).select("monument", "region", "page_id")
+    firsts = events.join(wanted, "monument", "left_semi").dropDuplicates(["monument"])
+    return _start(
+        firsts, "append", AppendOnce(output_path), checkpoint_path, "newly_pictured", available_now, processing_time
+    )
+
+
 def start_deduplicated_events(
     spark: SparkSession,
     input_dir: str,

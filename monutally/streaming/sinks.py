@@ -8,10 +8,10 @@ sinks here make that harmless:
   dynamic partition overwrite, so a replay replaces the partition instead of adding rows.
   The run id lives in the checkpoint: another stream that appends to the same table has
   another one, although its batch ids start at 0 as well.
-- ``ReplaceSnapshot`` writes each result as a new version beside the last one. Readers take
-  the newest complete version, so a write that breaks off leaves the table as it was.
+- ``ReplaceSnapshot`` writes each result beside the table and then puts it in the table's
+  place, so a write that breaks off leaves the table as it was.
 
-Both keep the columns of their table in ``_columns``, so that it can be read before it has rows.
+Both tables can be read before they have rows; ``AppendOnce`` keeps its columns in ``_columns`` for that.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 
 RUN_COLUMN = "run_id"
 BATCH_COLUMN = "batch_id"
-VERSION_COLUMN = "version"
 # Spark's readers skip names that start with an underscore.
 COLUMNS_TABLE = "_columns"
 
@@ -128,42 +127,90 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
 
 
 class ReplaceSnapshot:
-    """Replace a table with each micro-batch's full result; read it with ``read_snapshot``.
+    """Replace a table with each micro-batch's full result.
 
-    ``shape`` turns the batch into what is written, for example its first n rows;
-    ``preview_rows`` prints that many rows on the console. The sink removes versions that it
-    wrote itself once two newer ones are complete, so a reader has a batch's time to finish.
+    The folder holds the files of one complete result and nothing else, so any Parquet reader can use it. A new result
+    is written beside it, in a folder whose name starts with an underscore, and takes its place by renaming once it is
+    complete. A write that breaks off therefore leaves the table as it was. ``shape`` turns the batch into what is
+    written, for example its first n rows; ``preview_rows`` prints that many rows on the console. The sink removes the
+    results that it wrote itself once they are replaced, and leaves any other folder it finds in place beside the table.
     """
 
     def __init__(self, path: str, shape: Callable[[DataFrame], DataFrame] | None = None, preview_rows: int = 0):
-        self.path = path
+        self.path = path.rstrip("/")
         self.shape = shape
         self.preview_rows = preview_rows
-        self.versions: list[int] = []
+        self.wrote_current = False
 
-    prepare = AppendOnce.prepare
+    def prepare(self, stream: DataFrame) -> None:
+        """Make the table readable before the first batch of ``stream`` arrives.
+
+        If an earlier run was lost while it put a new result in place, the newest complete one is put there now.
+        """
+        folders = _Folders(stream.sparkSession)
+        if folders.exists(self.path):
+            return
+        complete = [name for name in folders.names(self._beside()) if folders.exists(f"{self._beside(name)}/_SUCCESS")]
+        if complete:
+            folders.rename(self._beside(max(complete)), self.path)
+            return
+        rows = stream.sparkSession.createDataFrame([], stream.schema)
+        (self.shape(rows) if self.shape else rows).write.parquet(self.path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Results are named by time, so that the newest is the last by name under any checkpoint.
+        new = self._beside(f"{time.time_ns()}")
         with _used_twice(batch, self.preview_rows > 0 or self.shape is not None):
             rows = self.shape(batch) if self.shape else batch
             _preview(rows, self.preview_rows)
-            _keep_columns(batch.sparkSession, self.path, rows.schema)
-            # Versions are numbered by time, so that they keep rising under a new checkpoint.
-            version = time.time_ns()
-            _write_partition(rows, self.path, {VERSION_COLUMN: F.lit(version).cast("long")})
-        self.versions.append(version)
-        while len(self.versions) > 2:
-            _remove_folder(batch.sparkSession, f"{self.path}/{VERSION_COLUMN}={self.versions.pop(0)}")
+            rows.write.parquet(new)
+        folders = _Folders(batch.sparkSession)
+        old = f"{new}-replaced"
+        replaces = folders.exists(self.path)
+        if replaces:
+            folders.rename(self.path, old)
+        folders.rename(new, self.path)
+        if replaces and self.wrote_current:
+            folders.remove(old)
+        self.wrote_current = True
+
+    def _beside(self, name: str = "") -> str:
+        """Where results are kept that are not, or no longer, the table's."""
+        parent, slash, table = self.path.rpartition("/")
+        return f"{parent}{slash}_{table}-results/{name}".rstrip("/")
+
+
+class _Folders:
+    """The folders of whatever file system a path names."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._context = spark.sparkContext
+
+    def _at(self, path: str):
+        folder = self._context._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self._context._jsc.hadoopConfiguration()), folder
+
+    def exists(self, path: str) -> bool:
+        system, folder = self._at(path)
+        return system.exists(folder)
+
+    def names(self, path: str) -> list[str]:
+        system, folder = self._at(path)
+        return [status.getPath().getName() for status in system.listStatus(folder)] if system.exists(folder) else []
 
+    def rename(self, path: str, to: str) -> None:
+        system, folder = self._at(path)
+        target = self._at(to)[1]
+        system.mkdirs(target.getParent())
+        if not system.rename(folder, target):
+            raise OSError(f"could not rename {path} to {to}")
 
-def _remove_folder(spark: SparkSession, path: str) -> None:
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    def remove(self, path: str) -> None:
+        system, folder = self._at(path)
+        system.delete(folder, True)
 
 
 def read_snapshot(spark: SparkSession, path: str, order: list[Column] | None = None) -> DataFrame:
-    """The newest complete version of a ``ReplaceSnapshot`` table, sorted by ``order`` if given."""
-    versions = _read_partitioned(spark, path, f"{VERSION_COLUMN} long")
-    newest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
-    rows = versions.where(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+    """A ``ReplaceSnapshot`` table, sorted by ``order`` if given."""
+    rows = spark.read.parquet(path)
     return rows.orderBy(*order) if order else rows
