@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monutally.llm.tables import map_batches, materialize
+from monutally.llm.tables import map_batches
+from monutally.session import materialize
 
 #: Anchors searched for at a time: they and their positives are what is broadcast.
 ANCHORS_AT_ONCE = 32_768

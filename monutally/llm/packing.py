@@ -25,7 +25,8 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monutally.llm.tables import SLICE_ROWS, map_batches, materialize
+from monutally.llm.tables import SLICE_ROWS, map_batches
+from monutally.session import materialize
 from monutally.llm.token_counts import BYTE_CHARS
 
 #: Stretches of text whose tokens a worker process remembers before it starts afresh.

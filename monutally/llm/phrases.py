@@ -19,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monutally.llm.tables import map_batches, materialize
+from monutally.llm.tables import map_batches
+from monutally.session import materialize
 
 UNKNOWN_LANGUAGE = "und"
 #: Marks the end of a piece of text; no UTF-8 text contains this byte.

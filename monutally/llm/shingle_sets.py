@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monutally.llm.components import connected_components
-from monutally.llm.tables import SLICE_ROWS, map_batches, map_texts, materialize
+from monutally.operators.components import connected_components
+from monutally.llm.tables import SLICE_ROWS, map_batches, map_texts
+from monutally.session import materialize
 
 ORDERS, BAND_VALUES = 40, 4
 BANDS = 2 * ORDERS // BAND_VALUES

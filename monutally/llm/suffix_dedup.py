@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monutally.llm.tables import SLICE_ROWS, map_batches, materialize
+from monutally.llm.tables import SLICE_ROWS, map_batches
+from monutally.session import materialize
 
 GRAM_BYTES = 32
 #: Bytes of stretches sorted together, and stretches of one anchor in a shard.

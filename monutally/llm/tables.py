@@ -1,4 +1,4 @@
-"""Shared steps of the corpus operators: cutting lineage and mapping texts in bounded slices."""
+"""Mapping texts in bounded slices."""
 
 from __future__ import annotations
 
@@ -12,24 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from monutally.session import new_work_dir
-
 #: Rows turned into Python objects at a time, so that a batch of long texts is never held twice.
 SLICE_ROWS = 256
 ARCHIVE = "monutally-package.zip"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` to a new table in the shared work folder and read it back.
-
-    The table outlives lost executors, and a join that reads it shuffles it afresh, so that
-    adaptive execution can split hot keys on either side.
-    """
-    path = new_work_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def map_batches(
     frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:

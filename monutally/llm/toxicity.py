@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import exp, expm1, log1p
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monutally.llm.tables import map_texts, materialize
+from monutally.llm.tables import map_texts
+from monutally.session import materialize
 
 _SENTENCE_END = regex.compile(r"[.!?\n]+")
 _WORD = r"\p{L}+"
@@ -71,15 +75,23 @@ def train(
     chi = F.pow(F.col("toxic") - expected, 2) / (expected * (1 - F.col("all") / (n + 1.0)))
     ranked = seen.orderBy(chi.desc(), "word").limit(vocabulary).collect()
     index = {r["word"]: i for i, r in enumerate(ranked)}
-    bags = map_texts(sample, lambda: lambda texts: [_features(index, texts)], "label int, sentences array<array<int>>").collect()
+    # Arrow keeps the places of the words as plain numbers, a few bytes each.
+    bags = map_texts(sample, lambda: partial(_features, index), "label int, words array<int>, sizes array<int>, plain int").toArrow()
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     share = [totals[v] / sizes[v] for v in (0, 1)]
-    bias, weights = _fit([b["sentences"] for b in bags], np.array([b["label"] for b in bags]), len(index), share)
+    bias, weights = _fit(bags, len(index), share)
     return ToxicityModel(bias, {word: float(weights[i]) for word, i in index.items()})
 
 
-def _features(index: dict[str, int], texts: list[str]) -> list[list[list[int]]]:
-    return [[sorted({index[w] for w in _words(s) if w in index}) for s in sentences(text)] for text in texts]
+def _features(index: dict[str, int], texts: list[str]) -> tuple[list, list, list]:
+    """For each text: the known words of its sentences in a row, how many each has, and the sentences that have none."""
+    words, sizes, plain = [], [], []
+    for text in texts:
+        found = [sorted({index[w] for w in _words(s) if w in index}) for s in sentences(text)]
+        words.append([w for sentence in found for w in sentence])
+        sizes.append([len(sentence) for sentence in found if sentence])
+        plain.append(len(found) - len(sizes[-1]))
+    return words, sizes, plain
 
 
 def sentences(text: str) -> list[str]:
@@ -94,14 +106,18 @@ def _words(sentence: str) -> list[str]:
 
 
 def _fit(
-    bags: list[list[list[int]]], labels: np.ndarray, words: int, share: list[float], steps: int = 400, decay: float = 1e-4
+    bags: pa.Table, words: int, share: list[float], steps: int = 400, decay: float = 1e-4
 ) -> tuple[float, np.ndarray]:
     """Gradient ascent (Adam) on the noisy-or likelihood, with each label weighted by its ``share`` of all rows."""
-    lengths = np.array([len(bag) for bag in bags])
-    bag_of = np.repeat(np.arange(len(bags)), lengths)
-    sizes = np.array([len(s) for bag in bags for s in bag], np.int64)
+    bags = bags.combine_chunks()
+    count, labels = len(bags), bags["label"].to_numpy()
+    lengths = pc.list_value_length(bags["sizes"]).to_numpy()
+    # Sentences without a known word are all alike: each text has one more, which counts several times.
+    bag_of = np.r_[np.repeat(np.arange(count), lengths), np.arange(count)]
+    sizes = np.r_[pc.list_flatten(bags["sizes"]).to_numpy(), np.zeros(count, np.int64)]
+    times = np.r_[np.ones(len(sizes) - count), bags["plain"].to_numpy()]
     sentence_of = np.repeat(np.arange(len(sizes)), sizes)
-    word_of = np.array([w for bag in bags for s in bag for w in s], np.int64)
+    word_of = pc.list_flatten(bags["words"]).to_numpy()
     weight = np.where(labels == 1, share[1], share[0])
     weight = weight / weight.sum()
     # The last parameter is the bias.
@@ -111,9 +127,9 @@ def _fit(
     for step in range(1, steps + 1):
         odds = np.clip(theta[-1] + np.bincount(sentence_of, theta[word_of], len(sizes)), -30, 30)
         p = 1 / (1 + np.exp(-odds))
-        harmless = np.exp(np.bincount(bag_of, np.log1p(-np.minimum(p, 1 - 1e-12)), len(bags)))
+        harmless = np.exp(np.bincount(bag_of, times * np.log1p(-np.minimum(p, 1 - 1e-12)), count))
         pull = np.where(labels == 1, harmless / np.maximum(1 - harmless, 1e-9), -1.0) * weight
-        slope = p * pull[bag_of]
+        slope = times * p * pull[bag_of]
         gradient = np.r_[np.bincount(word_of, slope[sentence_of], words), slope.sum()]
         gradient[:-1] -= decay * theta[:-1] / max(words, 1)
         mean = 0.9 * mean + 0.1 * gradient
