@@ -16,7 +16,6 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,10 +74,6 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return grams[starts].view(np.int64), hashes.of(starts, ends - 1 + length).view(np.int64), starts, ends, loops
 
 
-def _digest(text: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Parts of the batches, with their last column, the text, as bytes."""
     for batch in batches:
@@ -98,11 +93,11 @@ def _find_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             if len(text) >= length:
                 found = stretches(np.frombuffer(text, np.uint8), length)
                 rows.append(np.full(len(found[0]), row))
-                columns.append((*found, np.full(len(found[0]), _digest(text))))
+                columns.append(found)
         if rows:
-            ids = part.column(0).take(pa.array(np.concatenate(rows)))
-            anchor, own, start, end, loops, text = map(np.concatenate, zip(*columns, strict=True))
-            yield _batch("id text_hash anchor stretch start end loops", [ids], [text, anchor, own, start, end, loops])
+            texts_of = pa.array(np.concatenate(rows))
+            keys = [part.column(0).take(texts_of), part.column(1).take(texts_of)]
+            yield _batch("id text_hash anchor stretch start end loops", keys, list(map(np.concatenate, zip(*columns, strict=True))))
 
 
 def _cut_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,12 +105,7 @@ def _cut_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for part, texts in _slices(batches):
         out: list[tuple] = []
         for text, wanted in zip(texts, part.column(0).to_pylist(), strict=True):
-            own = _digest(text)
-            out += [
-                (w["anchor"], w["shard"], w["stretch"], text[w["start"] : w["end"] - 1 + length])
-                for w in wanted
-                if w["text_hash"] == own
-            ]
+            out += [(w["anchor"], w["shard"], w["stretch"], text[w["start"] : w["end"] - 1 + length]) for w in wanted]
         if out:
             yield _batch("anchor shard stretch bytes", [], list(zip(*out, strict=True)))
 
@@ -159,49 +149,50 @@ def _rank(ranks: np.ndarray, order: np.ndarray, keys: np.ndarray, bases: np.ndar
 
 def _sort_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows of each stretch; rows come grouped by anchor and shard."""
-    held: list[tuple[int, int, bytes]] = []
+    held: list[tuple[int, int, int, bytes]] = []
     size, last = 0, None
     for batch in batches:
         for anchor, shard, stretch, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if size >= SHARD_BYTES and (anchor, shard) != last:
                 yield from _sort_shard(length, held)
                 held, size = [], 0
-            held.append((shard, stretch, data))
+            held.append((anchor, shard, stretch, data))
             size += len(data)
             last = anchor, shard
     yield from _sort_shard(length, held)
 
 
-def _sort_shard(length: int, held: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+def _sort_shard(length: int, held: list[tuple[int, int, int, bytes]]) -> Iterator[pa.RecordBatch]:
     if not held:
         return
-    data = np.frombuffer(b"".join(text for _, _, text in held), np.uint8)
-    sizes = np.array([len(text) for _, _, text in held])
+    data = np.frombuffer(b"".join(text for *_, text in held), np.uint8)
+    sizes = np.array([len(text) for *_, text in held])
     counts = sizes - length + 1
     owner = np.repeat(np.arange(len(held)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = offset + np.repeat(np.cumsum(sizes) - sizes, counts)
     _, number, times = np.unique(equal_prefixes(data, starts, length), return_inverse=True, return_counts=True)
     repeated = times[number] > 1
-    stretch = np.array([s for _, s, _ in held])
+    anchor, shard, stretch = (np.array([row[i] for row in held]) for i in range(3))
     # Windows next to each other become one range.
     opens = repeated & np.r_[True, ~repeated[:-1] | (owner[1:] != owner[:-1])]
     closes = repeated & np.r_[~repeated[1:] | (owner[1:] != owner[:-1]), True]
     first, end = offset[opens], offset[closes] + 1
-    yield _batch("stretch first end window", [], [stretch[owner[opens]], first, end, np.zeros(len(first), np.int64)])
+    own = owner[opens]
+    yield _batch("anchor stretch first end window", [], [anchor[own], stretch[own], first, end, np.zeros(len(first), np.int64)])
     # Stretches of an anchor with several shards may meet their like in another one.
-    split = np.array([shard >= 0 for shard, _, _ in held])[owner]
+    split = (shard >= 0)[owner]
     if split.any():
         windows = _Hashes(data).of(starts[split], starts[split] + length).view(np.int64)
         windows[windows == 0] = 1
-        own = offset[split]
-        yield _batch("stretch first end window", [], [stretch[owner[split]], own, own + 1, windows])
+        own, at = owner[split], offset[split]
+        yield _batch("anchor stretch first end window", [], [anchor[own], stretch[own], at, at + 1, windows])
 
 
 def repeated_ranges(texts: DataFrame, length: int = 400) -> DataFrame:
     """Columns ``id``, ``text_hash``, ``start`` and ``end``: ranges of bytes covered by repeated windows; they may overlap.
 
-    ``texts`` has the columns ``id`` and ``text``.
+    ``texts`` has the columns ``id``, ``text_hash`` and ``text``. Rows that repeat an id and text share their ranges.
     """
     schema = f"id {texts.schema['id'].dataType.simpleString()}, text_hash long, anchor long, stretch long, start long, end long"
     schema += ", loops boolean"
@@ -218,49 +209,55 @@ def repeated_ranges(texts: DataFrame, length: int = 400) -> DataFrame:
     shards = F.ceil(F.col("stretches") / SHARD_STRETCHES)
     wanted = distinct.join(shared, "anchor").select(
         F.col("at.id").alias("at_id"),
+        F.col("at.text_hash").alias("at_hash"),
         F.struct(
             "anchor",
             F.when(shards > 1, F.pmod("stretch", shards)).otherwise(-1).cast("long").alias("shard"),
             "stretch",
-            "at.text_hash",
             "at.start",
             "at.end",
         ).alias("wanted"),
     )
-    wanted = materialize(wanted.groupBy("at_id").agg(F.collect_list("wanted").alias("wanted")), "wanted-stretches")
-    holding = texts.join(wanted, F.col("id").eqNullSafe(F.col("at_id"))).select("wanted", "text")
+    # A text has no more stretches than bytes, which bounds what is gathered for it.
+    wanted = materialize(wanted.groupBy("at_id", "at_hash").agg(F.collect_list("wanted").alias("wanted")), "wanted-stretches")
+    first = texts.join(wanted, _same_text()).dropDuplicates(["at_id", "at_hash"])
+    holding = first.select("wanted", "text")
     schema = "anchor long, shard long, stretch long, bytes binary"
     cut = map_batches(holding, partial(_cut_stretches, length), schema).repartition("anchor", "shard")
     ranges = materialize(
         map_batches(
             cut.sortWithinPartitions("anchor", "shard"),
             partial(_sort_shards, length),
-            "stretch long, first long, end long, window long",
+            "anchor long, stretch long, first long, end long, window long",
         ),
         "repeated-windows",
     )
     apart = ranges.where("window != 0")
-    again = apart.groupBy("window").agg(F.countDistinct("stretch", "first").alias("places")).where("places > 1")
+    again = apart.groupBy("window").agg(F.countDistinct("anchor", "stretch", "first").alias("places")).where("places > 1")
     windows = (
         ranges.where("window = 0")
-        .select("stretch", "first", "end")
-        .union(apart.join(again, "window", "left_semi").select("stretch", "first", "end"))
-        .union(distinct.where("times > 1").select("stretch", F.lit(0), F.col("at.end") - F.col("at.start")))
+        .select("anchor", "stretch", "first", "end")
+        .union(apart.join(again, "window", "left_semi").select("anchor", "stretch", "first", "end"))
+        .union(distinct.where("times > 1").select("anchor", "stretch", F.lit(0), F.col("at.end") - F.col("at.start")))
     )
-    marked = materialize(windows.toDF("marked", "first", "last"), "marked-stretches")
-    return found.join(marked, F.col("stretch") == F.col("marked")).select(
+    marked = materialize(windows.toDF("anchor", "stretch", "first", "last"), "marked-stretches")
+    return found.join(marked, ["anchor", "stretch"]).select(
         "id", "text_hash", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") - 1 + length).alias("end")
     )
 
 
+def _same_text() -> F.Column:
+    """Whether a row's id and text are those named by ``at_id`` and ``at_hash``."""
+    return (F.col("text_hash") == F.col("at_hash")) & F.col("id").eqNullSafe(F.col("at_id"))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in _slices(batches):
         out = []
         for text, ranges in zip(texts, part.column(1).to_pylist(), strict=True):
-            own = _digest(text) if ranges else 0
             kept, at, spans, removed = [], 0, 0, 0
             last = -1
-            for start, end in sorted((r["start"], r["end"]) for r in ranges or () if r["text_hash"] == own):
+            for start, end in sorted((r["start"], r["end"]) for r in ranges or ()):
                 if start > last:
                     kept.append(text[at:start])
                     spans += 1
@@ -276,13 +273,15 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_col: str = "doc_i
 
     Every byte covered by a ``length``-byte string that also starts elsewhere, in any document, is removed, so that copies
     disappear altogether. Null texts are empty. Rows that repeat an id and text count as copies. Other columns are
-    ignored. Windows are compared by their bytes in a shard, and by 64-bit hashes where a whole stretch repeats.
+    ignored. Windows are compared by their bytes in a shard, and where a whole stretch repeats, by two 64-bit hashes, that of
+    the stretch and that of its anchor.
     """
     if length < GRAM_BYTES:
         raise ValueError(f"length must be at least {GRAM_BYTES}")
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    ranges = repeated_ranges(texts, length).groupBy(F.col("id").alias("at_id"))
-    ranges = materialize(ranges.agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("ranges")), "ranges")
+    texts = texts.select("id", F.xxhash64("text").alias("text_hash"), "text")
+    ranges = repeated_ranges(texts, length).groupBy(F.col("id").alias("at_id"), F.col("text_hash").alias("at_hash"))
+    ranges = materialize(ranges.agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "ranges")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
-    joined = texts.join(ranges, F.col("id").eqNullSafe(F.col("at_id")), "left").select("id", "ranges", "text")
+    joined = texts.join(ranges, _same_text(), "left").select("id", "ranges", "text")
     return map_batches(joined, _remove, schema)
