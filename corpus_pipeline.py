@@ -13,31 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monutally.llm import decontaminate, language_id, packing, secret_scan, simhash
-from monutally.llm.tables import materialize
-
-
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """The documents with a unique number in ``_row``, as ids can repeat or be null.
-
-    They are written, so that a row keeps its number however often Spark reads it.
-    """
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+from monutally.operators.broadcast import bounded_broadcast
+from monutally.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; those without letters or between two languages go."""
-    docs = with_row_key(docs)
-    found = language_id.identify(docs, language_id.train(docs), id_col="_row")
-    kept = found.where(~F.col("rejected")).select(F.col("id").alias("_row"))
-    return docs.join(kept, "_row", "left_semi").drop("_row")
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    found = language_id.identify(whole, language_id.train(docs), id_col="document")
+    return found.where(~F.col("rejected")).select("id.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id, and of repeated rows any one.
 
-    A document without an id stays only if no document of its group has one.
+    A document without an id stays only if no document of its group has one. As ids can repeat or be null, the rows are
+    numbered, and written so that each keeps its number however often Spark reads it.
     """
-    docs = with_row_key(docs)
+    docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("order"), "text")
     groups = simhash.near_duplicates(ranked, shingle=3, max_distance=3, id_col="order")
     first = groups.where(F.col("id._row") == F.col("component._row")).select("id._row")
@@ -47,9 +40,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    docs = with_row_key(docs)
-    found = decontaminate.find_contamination(docs, benchmark, id_col="_row").select(F.col("id").alias("_row")).distinct()
-    return docs.join(found, "_row", "left_anti").drop("_row")
+    # Whether a document goes depends on its text alone, so the text's digest can stand for it.
+    docs = docs.withColumn("_digest", F.md5("text"))
+    found = decontaminate.find_contamination(docs, benchmark, id_col="_digest").select(F.col("id").alias("_digest"))
+    return docs.join(bounded_broadcast(materialize(found.distinct(), "leaked")), "_digest", "left_anti").drop("_digest")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
