@@ -27,15 +27,15 @@ UNKNOWN_LANGUAGE = "und"
 BREAK = b"\xff"
 _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 #: Bytes of text split into words at a time, and hashes counted together before they are shuffled.
-CHUNK_BYTES = 4 << 20
-HASHES_AT_ONCE = 2 << 20
+CHUNK_BYTES = 1 << 20
+HASHES_AT_ONCE = 1 << 20
 #: Bytes of text behind each range of hashes, and the fewest ranges.
 RANGE_BYTES = 256 << 20
 LEAST_RANGES = 32
 #: Size of the filter that tells the second pass which hashes survived. Where it fills up, more is counted, never less.
 FILTER_BYTES = 16 << 20
 #: Hashes of words kept for each language.
-WORDS_IN_CACHE = 1 << 17
+WORDS_IN_CACHE = 1 << 16
 
 
 class _Words(dict):
