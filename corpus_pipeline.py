@@ -40,8 +40,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    # Whether a document goes depends on its text alone, so the text's digest can stand for it.
-    docs = docs.withColumn("_digest", F.md5("text"))
+    # Whether a document goes depends on its text alone, so the text's hash can stand for it. In ten billion documents,
+    # less than one is expected to share its hash with a leaked text by chance.
+    docs = docs.withColumn("_digest", F.xxhash64("text"))
     found = decontaminate.find_contamination(docs, benchmark, id_col="_digest").select(F.col("id").alias("_digest"))
     return docs.join(bounded_broadcast(materialize(found.distinct(), "leaked")), "_digest", "left_anti").drop("_digest")
 
