@@ -159,9 +159,8 @@ def test_command_line_stream(spark, data_root):
     assert [(r.author, r.monuments_pictured) for r in rows] == [("Ostap", 1)]
     totals = os.path.join(base, "totals")
     main(["stream", "region-totals", feed, totals, os.path.join(base, "chk-totals"), "--max-files-per-trigger", "1"])
-    assert [(r.region, r.monuments, r.authors, r.events) for r in spark.read.parquet(totals).collect()] == [
-        ("14", 2, 2, 2)
-    ]
+    regions = sorted((r.region, r.monuments, r.authors, r.events) for r in spark.read.parquet(totals).collect())
+    assert regions == [("14", 1, 1, 1), ("68", 1, 1, 1)]
 
 
 # Columns no report needs: a scan that reads them has missed column pruning.

@@ -116,15 +116,22 @@ def test_failed_replacement_leaves_the_last_snapshot(spark, run_dir):
     sink = ReplaceSnapshot(out)
     rows = spark.createDataFrame([("x", 1), ("y", 3), ("z", 2)], "k string, v long")
     sink.prepare(rows)
-    assert read_snapshot(spark, out).collect() == []
+    assert spark.read.parquet(out).collect() == []
     sink(rows, 0)
     with pytest.raises(Exception, match="disk full"):
         sink(rows.withColumn("v", F.when(F.col("v") == 2, F.raise_error(F.lit("disk full"))).otherwise(9)), 1)
     assert [r.k for r in read_snapshot(spark, out, order=[F.desc("v")]).collect()] == ["y", "z", "x"]
     for batch_id in (1, 2, 3):
         sink(rows.withColumn("v", F.col("v") + batch_id), batch_id)
-    assert sorted(r.v for r in read_snapshot(spark, out).collect()) == [4, 5, 6]
-    assert len([name for name in os.listdir(out) if name.startswith("version=")]) == 2
+    plain = spark.read.parquet(out)
+    assert plain.columns == ["k", "v"] and sorted(r.v for r in plain.collect()) == [4, 5, 6]
+    # Another run on the same table, and one that was lost between taking the old result away and putting the new one there.
+    again = ReplaceSnapshot(out)
+    again.prepare(rows)
+    again(rows, 4)
+    os.rename(out, os.path.join(run_dir, "_out-results", "9" * 19))
+    ReplaceSnapshot(out).prepare(rows)
+    assert sorted(r.v for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
 def test_cumulative_stream_equals_batch_and_survives_restart(spark, run_dir):
