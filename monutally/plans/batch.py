@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monutally.operators import activity, audits, fuzzy, gazetteer, leaderboards, nearby, reports, resolve
+from monutally.operators import activity, audits, edits, fuzzy, gazetteer, leaderboards, nearby, reports, resolve
 from monutally.operators.uploads import deduplicated_upload_events as dedup_events
 from monutally.operators.uploads import upload_events as normalise
-from monutally.plans import jobs
+from monutally.plans import jobs, shared_authors
 from monutally.session import new_work_dir
 from monutally.sources.tables import (
     read_catalogue,
@@ -434,6 +434,19 @@ def settlement_gaps(spark: SparkSession, tables_dir: str, lang: str = "UK") -> D
     return activity.settlement_gaps(resolved_catalogue(spark, tables_dir, lang), uploads(spark, tables_dir))
 
 
+def pictures_known_at_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalogue row: the pictures its monument had when the row was last edited, and whether the edit missed them."""
+    return edits.pictures_known_at_edit(monuments(spark, tables_dir), uploads(spark, tables_dir))
+
+
+def region_author_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write daily author summaries under the shared work folder, and estimate from them the authors that each two
+    regions have in common per year."""
+    path = new_work_dir(spark, "daily-authors")
+    shared_authors.store_daily_authors(uploads(spark, tables_dir), places(spark, tables_dir), path)
+    return shared_authors.region_author_overlap(shared_authors.read_daily_authors(spark, path))
+
+
 def region_distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region code: estimated distinct authors and monuments."""
     return activity.region_distinct_authors_approx(uploads(spark, tables_dir))

@@ -476,6 +476,14 @@ SELECT m.id, m.name, coalesce(m.image, l.file) AS image,
        CASE WHEN m.image IS NOT NULL THEN 'catalogue' WHEN l.monument IS NOT NULL THEN 'upload' ELSE 'none' END AS image_source
 FROM monuments m LEFT JOIN largest l ON m.id = l.monument"""
 
+PICTURES_KNOWN_AT_EDIT = f"""WITH files AS (
+    SELECT DISTINCT unnest(string_split(monument_id, ';')) AS monument, page_id, {UPLOAD_TIME} AS uploaded FROM uploads),
+entries AS (SELECT row_number() OVER () AS entry, id, changed, image, {upload_time_sql("changed")} AS edited FROM monuments)
+SELECT any_value(id) AS id, any_value(changed) AS changed, CAST(count(DISTINCT page_id) AS BIGINT) AS pictures,
+       first(page_id ORDER BY uploaded DESC, page_id) AS latest_page_id, max(uploaded) AS latest_upload_ts,
+       count(image) = 0 AND count(page_id) > 0 AS overlooked
+FROM entries LEFT JOIN files ON monument = id AND monument <> '' AND uploaded <= edited GROUP BY entry"""
+
 REFERENCE_SQL: dict[str, str] = {
     "catalogue_picture_job": CATALOGUE_PICTURES,
     "upload_events": UPLOAD_EVENTS,
@@ -532,4 +540,5 @@ REFERENCE_SQL: dict[str, str] = {
     "top_monuments_per_region": TOP_MONUMENTS_PER_REGION,
     "contest_month_progress": CONTEST_MONTH_PROGRESS,
     "settlement_gaps": SETTLEMENT_GAPS,
+    "pictures_known_at_edit": PICTURES_KNOWN_AT_EDIT,
 }

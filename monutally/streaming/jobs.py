@@ -27,10 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monutally.operators import leaderboards
 from monutally.operators.nearby import unpictured_ids
+from monutally.operators.tours import DEFAULT_PAUSE, photo_tours
 from monutally.operators.uploads import upload_events
 from monutally.sources.tables import read_upload_stream
 from monutally.streaming.sinks import AppendOnce, ReplaceSnapshot
 
+MERGE_TOURS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def _start(
     df: DataFrame,
@@ -213,6 +216,30 @@ def start_newly_pictured(
     )
 
 
+def start_photo_tours(
+    spark: SparkSession,
+    input_dir: str,
+    output_path: str,
+    checkpoint_path: str,
+    pause: str = DEFAULT_PAUSE,
+    delay: str = leaderboards.DEFAULT_DELAY,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append each author's photo tours, every one once, when it is over: ``pause`` after its last upload and ``delay``
+    behind the latest upload of anyone. Unfinished tours stay in the checkpoint."""
+    tours = photo_tours(_events(spark, input_dir, max_files_per_trigger), pause, delay)
+    sink = AppendOnce(output_path, shape=lambda batch: batch.where(F.col("author").isNotNull()))
+    # A busy author's events become few tours before they meet in one task. The query keeps the setting it starts with.
+    before = spark.conf.get(MERGE_TOURS_EARLY)
+    spark.conf.set(MERGE_TOURS_EARLY, "true")
+    try:
+        return _start(tours, "append", sink, checkpoint_path, "photo_tours", available_now, processing_time)
+    finally:
+        spark.conf.set(MERGE_TOURS_EARLY, before)
+
+
 def start_deduplicated_events(
     spark: SparkSession,
     input_dir: str,
