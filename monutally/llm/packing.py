@@ -161,8 +161,11 @@ def _cut(
 Plan = list[tuple[tuple[int, ...], int]]
 
 
-#: Share of the demand that the linear program serves; the rest leaves best fit pieces of every length to work with.
-SERVED = 0.8
+#: Shares of the demand to solve the linear program for. The rest leaves best fit pieces of every length to work with: it
+#: needs more of them where lengths vary, fewer where they are alike.
+SERVED = (0.6, 0.8)
+#: What the longest pieces are worth at first beyond their length. Long pieces are harder to place, so fewer should be left.
+LONG_PIECES = 0.1
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = 500, step: float = 0.3) -> Plan:
@@ -171,44 +174,44 @@ def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = 500,
     if any(not 0 < length <= capacity for length in left):
         raise ValueError(f"lengths must be from 1 to {capacity}")
     whole = [((capacity,), left.pop(capacity))] if capacity in left else []
-    plan = []
-    for filling, times in _fractional(left, capacity, rounds, step):
+    plans = [_rounded(_fractional(left, capacity, rounds, step, share), left, capacity) for share in SERVED]
+    return whole + min(*plans, _best_fit([], left, capacity), key=_sequences)
+
+
+def _rounded(solution: list[tuple[tuple[int, ...], float]], demand: Counter, capacity: int) -> Plan:
+    """Use each filling a whole number of times, and place the pieces this leaves by best fit."""
+    left, plan = demand.copy(), []
+    for filling, times in solution:
         if int(times):
             plan.append((filling, int(times)))
             left.subtract({length: n * int(times) for length, n in Counter(filling).items()})
-    return whole + min(_best_fit(plan, +left, capacity), _best_fit([], left + _used(plan), capacity), key=_sequences)
-
-
-def _used(plan: Plan) -> Counter:
-    pieces: Counter = Counter()
-    for filling, times in plan:
-        for length in filling:
-            pieces[length] += times
-    return pieces
+    return _best_fit(plan, +left, capacity)
 
 
 def _sequences(plan: Plan) -> int:
     return sum(times for _, times in plan)
 
 
-def _fractional(demand: Counter, capacity: int, rounds: int, step: float) -> list[tuple[tuple[int, ...], float]]:
-    """How often to use each filling, so that together they serve all lengths about evenly.
+def _fractional(
+    demand: Counter, capacity: int, rounds: int, step: float, share: float
+) -> list[tuple[tuple[int, ...], float]]:
+    """How often to use each filling, so that together they serve ``share`` of all lengths about evenly.
 
-    Prices start at the lengths themselves, at which every full sequence is worth the same. Each round uses the most
+    Prices start a little above proportion for long pieces (see ``LONG_PIECES``). Each round uses the most
     valuable filling for at most an equal share of the sequences; a length served ahead of the others then gets cheaper,
     and one that is served in full, or that the filling wants more of than there is, leaves the program.
     """
     need = np.zeros(capacity + 1)
     need[list(demand)] = list(demand.values())
     lengths = np.arange(capacity + 1)
-    total = need @ lengths
-    each, served, left, asked = SERVED * total / capacity / rounds, 0.0, need.copy(), need > 0
+    total, first_price = need @ lengths, lengths * (1 + LONG_PIECES * lengths / capacity)
+    each, served, left, asked = share * total / capacity / rounds, 0.0, need.copy(), need > 0
     uses: Counter = Counter()
     for _ in range(2 * rounds):
-        if served >= SERVED * total or not asked.any():
+        if served >= share * total or not asked.any():
             break
         ahead = 1 - left / np.maximum(need, 1) - served / total
-        filling = _fullest(np.where(asked, lengths * np.exp(-step * ahead), 0), capacity)
+        filling = _fullest(np.where(asked, first_price * np.exp(-step * ahead), 0), capacity)
         used = np.bincount(filling, minlength=capacity + 1)
         at = used > 0
         times = min(each, (left[at] / used[at]).min())
