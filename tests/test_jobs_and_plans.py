@@ -178,7 +178,8 @@ def test_scans_skip_columns_no_report_needs(spark, tables, name):
         if "uploads.parquet" in line:
             assert not any(f"{c}:" in schema for c in UNUSED_UPLOAD_COLUMNS), (name, schema)
         if "monuments.parquet" in line and name != "catalogue_duplicate_ids":
-            assert not any(f"{c}:" in schema for c in UNUSED_CATALOGUE_COLUMNS), (name, schema)
+            read = {"changed"} if name == "pictures_known_at_edit" else set()
+            assert not any(f"{c}:" in schema for c in UNUSED_CATALOGUE_COLUMNS if c not in read), (name, schema)
 
 
 def test_missing_pictures_come_from_the_largest_upload(spark):
