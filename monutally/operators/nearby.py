@@ -73,6 +73,20 @@ def _around(reach: int) -> list[tuple[int, int, int]]:
     return [(x, y, z) for x in steps for y in steps for z in steps]
 
 
+def on_grid(positions: DataFrame, km: float) -> DataFrame:
+    """Add ``cell``, the cell of ``lat`` and ``lon`` in a grid where places within ``km`` share a cell or are neighbours."""
+    return _on_sphere(positions).withColumn("cell", _cell(_chord(km) * (1 + 1e-9))).drop(*_AXES)
+
+
+def neighbouring_cells(cell: str) -> Column:
+    """The cell itself, marked ``same``, and half of its neighbours, so that each two neighbours meet once."""
+    looks = []
+    for shifts in (shifts for shifts in _around(1) if shifts >= (0, 0, 0)):
+        moved = F.struct(*((F.col(f"{cell}.{axis}") + s).alias(axis) for axis, s in zip(_AXES, shifts, strict=True)))
+        looks.append(F.struct(moved.alias("cell"), F.lit(shifts == (0, 0, 0)).alias("same")))
+    return F.array(*looks)
+
+
 def nearest(positions: DataFrame, targets: DataFrame, target_id: str) -> DataFrame:
     """Columns ``lat``, ``lon``, ``nearest`` and ``distance_km`` for each distinct position, at any distance.
 

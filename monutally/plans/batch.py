@@ -245,6 +245,15 @@ def catalogue_picture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def picture_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the media categories of the monuments shown to each uploaded file, write the updated file list under the
+    shared work folder and return its page ids and categories."""
+    files = jobs.picture_category_job(
+        spark, monuments(spark, tables_dir), uploads(spark, tables_dir), new_work_dir(spark, "categorised_files")
+    )
+    return files.select("page_id", "categories", "added")
+
+
 def crosswalk_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the unambiguous keys and the ambiguous-key audit; return the unambiguous keys."""
     return jobs.crosswalk_keys_job(

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monutally.operators import reports, resolve
+from monutally.operators.duplicates import probable_duplicates
 from monutally.operators.nearby import nearest, usable_coordinates
 from monutally.operators.skew import same_text
-from monutally.operators.uploads import listed_ids, upload_events
+from monutally.operators.uploads import distinct_feed_rows, listed_ids, upload_events
 from monutally.scheme import DEFAULT_SCHEME, CodeScheme
 from monutally.sources import read_catalogue, write_table
 
@@ -176,6 +177,43 @@ def catalogue_picture_job(
     return spark.read.parquet(output_path)
 
 
+def picture_category_job(spark: SparkSession, monuments: DataFrame, uploads: DataFrame, output_path: str) -> DataFrame:
+    """Add to each uploaded file the media categories of the monuments it shows, write the updated file list to
+    ``output_path`` (failing if it exists) and return it.
+
+    The list has one row per page id, with the columns of the feed and ``added``, the number of new categories. These
+    follow the categories that the file has, in ascending order. Running the job on its own output adds nothing.
+    """
+
+    def categories(column: str) -> Column:
+        return F.filter(F.split(column, r"\|"), lambda piece: piece != "")
+
+    catalogued = monuments.select("id", F.explode(categories("commonscat")).alias("category")).distinct()
+    shown = uploads.select("page_id", F.explode(F.array_distinct(listed_ids("monument_id"))).alias("monument"))
+    wanted = (
+        shown.join(catalogued, F.col("monument") == F.col("id"))
+        .groupBy("page_id")
+        .agg(F.array_sort(F.collect_set("category")).alias("wanted"))
+    )
+    none = F.array().cast("array<string>")
+    new = F.array_except(F.coalesce("wanted", none), F.coalesce(categories("categories"), none))
+    files = distinct_feed_rows(uploads).join(wanted, "page_id", "left").withColumn("new", new)
+    given = F.when(F.col("categories") != "", F.col("categories"))
+    extended = F.when(F.size("new") == 0, F.col("categories")).otherwise(F.concat_ws("|", given, "new"))
+    updated = files.withColumns({"categories": extended, "added": F.size("new").cast("long")})
+    write_table(updated.select(*uploads.columns, "added"), output_path, mode="errorifexists")
+    return spark.read.parquet(output_path)
+
+
+def duplicate_monuments_job(
+    spark: SparkSession, monuments: DataFrame, output_path: str, km: float = 1.0, least_similarity: float = 0.6
+) -> DataFrame:
+    """Find monuments that are probably listed under two ids, write the pairs to ``output_path`` (failing if it exists)
+    and return them, for the catalogue's editors to merge."""
+    write_table(probable_duplicates(monuments, km, least_similarity), output_path, mode="errorifexists")
+    return spark.read.parquet(output_path)
+
+
 def upload_time_bounds(uploads: DataFrame) -> DataFrame:
     """Per monument string: earliest and latest readable upload time of a feed slice."""
     return (

@@ -484,7 +484,20 @@ SELECT any_value(id) AS id, any_value(changed) AS changed, CAST(count(DISTINCT p
        count(image) = 0 AND count(page_id) > 0 AS overlooked
 FROM entries LEFT JOIN files ON monument = id AND monument <> '' AND uploaded <= edited GROUP BY entry"""
 
+PICTURE_CATEGORIES = """
+WITH files AS (SELECT DISTINCT page_id, categories, monument_id FROM uploads),
+shown AS (SELECT page_id, categories, unnest(string_split(monument_id, ';')) AS monument FROM files),
+catalogued AS (SELECT id, unnest(string_split(commonscat, '|')) AS category FROM monuments),
+missing AS (
+  SELECT DISTINCT page_id, category FROM shown JOIN catalogued ON monument = id
+  WHERE monument <> '' AND category <> '' AND NOT list_contains(string_split(categories, '|'), category)),
+added AS (SELECT page_id, string_agg(category, '|' ORDER BY category) AS more, count(*) AS added FROM missing GROUP BY page_id)
+SELECT page_id, CASE WHEN more IS NULL THEN categories WHEN categories = '' THEN more ELSE categories || '|' || more END AS categories,
+       coalesce(added, 0) AS added
+FROM files LEFT JOIN added USING (page_id)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "picture_category_job": PICTURE_CATEGORIES,
     "catalogue_picture_job": CATALOGUE_PICTURES,
     "upload_events": UPLOAD_EVENTS,
     "derived_codes": DERIVED_CODES,

@@ -9,9 +9,11 @@ leading zeros. The upload stream is the exception: its 15 columns bind by positi
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from monutally.schemas import UPLOAD_COLUMNS, UPLOAD_SCHEMA
 
@@ -28,6 +30,9 @@ CSV_OPTIONS: dict[str, str] = {
     "mode": "FAILFAST",
 }
 
+# Text of an upload record that does not have the feed's fields.
+BROKEN_RECORD = "record"
+
 # Columns the gazetteer keeps as numbers.
 GAZETTEER_NUMERIC = ("lat", "lon")
 
@@ -131,6 +136,30 @@ def read_upload_stream(
     return reader.csv(directory)
 
 
+def read_upload_records(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every record of the upload CSV files in ``directory``, as a stream that reads none of them as wrong values.
+
+    A record with as many fields as the feed has columns gives these exactly as written, an empty field as null and
+    ``""`` as an empty text. Any other record gives its whole text in ``BROKEN_RECORD``, without the line break (U+000A)
+    that ends it, which is null for the sound ones.
+    """
+    options = {
+        **CSV_OPTIONS,
+        "mode": "PERMISSIVE",
+        "enforceSchema": "true",
+        "lineSep": "\n",
+        "maxCharsPerColumn": "-1",
+        # Empty fields are read as this text and then as null; it must not occur as a value.
+        "nullValue": uuid.uuid4().hex,
+        "emptyValue": "",
+        "columnNameOfCorruptRecord": BROKEN_RECORD,
+    }
+    if max_files_per_trigger is not None:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    schema = StructType([*UPLOAD_SCHEMA.fields, StructField(BROKEN_RECORD, StringType())])
+    return spark.readStream.schema(schema).options(**options).csv(directory)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
     """Write a result table as Parquet. By default fail rather than replace a table."""
     writer = df.write.mode(mode)

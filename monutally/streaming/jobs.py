@@ -29,8 +29,8 @@ from monutally.operators import leaderboards
 from monutally.operators.nearby import unpictured_ids
 from monutally.operators.tours import DEFAULT_PAUSE, photo_tours
 from monutally.operators.uploads import upload_events
-from monutally.sources.tables import read_upload_stream
-from monutally.streaming.sinks import AppendOnce, ReplaceSnapshot
+from monutally.sources.tables import BROKEN_RECORD, read_upload_records, read_upload_stream
+from monutally.streaming.sinks import AppendOnce, AppendParts, ReplaceSnapshot
 
 MERGE_TOURS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -240,6 +240,29 @@ def start_photo_tours(
         spark.conf.set(MERGE_TOURS_EARLY, before)
 
 
+def start_quarantined_ingest(
+    spark: SparkSession,
+    input_dir: str,
+    accepted_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append the feed's sound records to one table and the full text of broken ones, in the column ``record``, to
+    another, each exactly once. A record is broken if it does not have exactly the feed's fields."""
+    records = read_upload_records(spark, input_dir, max_files_per_trigger)
+    broken = F.col(BROKEN_RECORD).isNotNull()
+    sink = AppendParts(
+        {
+            accepted_path: lambda batch: batch.where(~broken).drop(BROKEN_RECORD),
+            quarantine_path: lambda batch: batch.where(broken).select(BROKEN_RECORD),
+        }
+    )
+    return _start(records, "append", sink, checkpoint_path, "quarantined_ingest", available_now, processing_time)
+
+
 def start_deduplicated_events(
     spark: SparkSession,
     input_dir: str,

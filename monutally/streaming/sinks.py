@@ -115,6 +115,26 @@ class AppendOnce:
             )
 
 
+class AppendParts:
+    """Append parts of each micro-batch to tables of their own, each exactly once.
+
+    ``parts`` gives for each table's path what it takes of a batch. The batch is read once for all of them.
+    """
+
+    def __init__(self, parts: dict[str, Callable[[DataFrame], DataFrame]]):
+        self.parts = [(AppendOnce(path), part) for path, part in parts.items()]
+
+    def prepare(self, stream: DataFrame) -> None:
+        """Make the tables readable before the first batch of ``stream`` arrives."""
+        for sink, part in self.parts:
+            sink.prepare(part(stream))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with _used_twice(batch, True):
+            for sink, part in self.parts:
+                sink(part(batch), batch_id)
+
+
 def _query_id(spark: SparkSession) -> str | None:
     """Id of the streaming query whose batch is being handled; it stays the same for a checkpoint."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
