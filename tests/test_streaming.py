@@ -1,6 +1,5 @@
 """Streaming jobs on small feeds written by the tests, one micro-batch per file."""
 
-import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -38,44 +37,31 @@ def drain(query):
     assert query.exception() is None
 
 
-def windowed_run(spark, base, names, exact=True):
-    return jobs.start_windowed(
-        spark,
-        os.path.join(base, "in"),
-        names,
-        os.path.join(base, "out"),
-        os.path.join(base, "chk"),
-        window="10 minutes",
-        delay="2 minutes",
-        exact=exact,
-        max_files_per_trigger=1,
-    )
-
-
-def test_state_summary_reports_eviction(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    write_feed(feed, "1.csv", [("Alice", "2022-10-01T10:00:00Z", "a;b"), ("Bob", "2022-10-01T11:00:00Z", "c")], 1000)
-    names = spark.createDataFrame([], NAMES)
-    query = windowed_run(spark, run_dir, names)
-    drain(query)
-    summary = jobs.state_summary(query)
-    assert {s["operator"] for s in summary} >= {"dedupe", "stateStoreSave"}
-    assert any(s["rows_removed"] > 0 for s in summary)
-
-
-def hourly_run(spark, base, feed="walk", names=NAMES):
+def start_hourly(spark, base, feed="walk", exact=True, names=()):
     """Hourly windows that close a quarter of an hour late; the feed and its checkpoint share a name."""
-    query = jobs.start_windowed(
+    return jobs.start_windowed(
         spark,
         os.path.join(base, feed),
-        spark.createDataFrame([("UA46", "Lviv region")], names),
+        spark.createDataFrame(list(names), NAMES),
         os.path.join(base, "board"),
         os.path.join(base, f"{feed}-checkpoint"),
         window="1 hour",
         delay="15 minutes",
-        exact=True,
+        exact=exact,
     )
+
+
+def test_closed_windows_leave_the_state(spark, run_dir):
+    morning = [(f"visitor {n}", f"2019-05-18T09:{n:02}:00Z", "46-227-0140") for n in range(30)]
+    write_feed(os.path.join(run_dir, "walk"), "day", [*morning, ("Taras", "2019-05-18T14:00:00Z", "07-401-0009")], 10)
+    query = start_hourly(spark, run_dir)
     drain(query)
+    removed = {s["operator"]: s["rows_removed"] for s in jobs.state_summary(query)}
+    assert min(removed["dedupe"], removed["stateStoreSave"]) >= 30
+
+
+def hourly_run(spark, base, feed="walk"):
+    drain(start_hourly(spark, base, feed, names=[("UA46", "Lviv region")]))
     rows = read_appended(spark, os.path.join(base, "board")).collect()
     return sorted((r.window.start.hour, r.author, r.region_name, r.monuments_pictured) for r in rows)
 
@@ -134,18 +120,22 @@ def test_failed_replacement_leaves_the_last_snapshot(spark, run_dir):
     assert sorted(r.v for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
-def test_cumulative_stream_equals_batch_and_survives_restart(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    rows_a = [("Alice", "2022-10-01T10:00:00Z", "14-101-0001;14-101-0002"), (None, None, "14-101-0003")]
-    rows_b = [("Alice", "junk", "14-101-0001"), ("Bob", "", "15-101-0001; 15-101-0002")]
-    names = spark.createDataFrame([("UA14", "Region 14"), ("UA15", "Region 15")], NAMES)
-    out, chk = os.path.join(run_dir, "out"), os.path.join(run_dir, "chk")
-    write_feed(feed, "a.csv", rows_a, 1000)
-    drain(jobs.start_cumulative(spark, feed, names, out, chk, exact=True))
-    write_feed(feed, "b.csv", rows_b, 2000)
-    drain(jobs.start_cumulative(spark, feed, names, out, chk, exact=True))
-    got = Counter(tuple(r) for r in read_snapshot(spark, out).collect())
-    assert got == Counter([("Alice", "Region 14", 2), (None, "Region 14", 1), ("Bob", "Region 15", 1), ("Bob", None, 1)])
+def test_running_board_goes_on_after_each_restart(spark, run_dir):
+    inbox, board, checkpoint = (os.path.join(run_dir, name) for name in ("walk", "board", "checkpoint"))
+    names = {"46": "Lviv region", "05": "Vinnytsia region"}
+    labels = spark.createDataFrame([(f"UA{code}", name) for code, name in names.items()], NAMES)
+    deliveries = [
+        [("Marta", "2019-05-18T12:20:00Z", "46-227-0140;46-227-0141"), (None, None, "05-110-0042")],
+        [("Marta", "no date", "46-227-0141;46-227-0142;05-110-0042")],
+        [("Ostap", "", "05-110-0042; 46-227-0140"), (None, None, "05-110-0042")],
+    ]
+    pictured = set()
+    for number, rows in enumerate(deliveries):
+        write_feed(inbox, f"part{number}", rows, 10 + number)
+        drain(jobs.start_cumulative(spark, inbox, labels, board, checkpoint, exact=True))
+        pictured |= {(author, names.get(monument[:2]), monument) for author, _, ids in rows for monument in ids.split(";")}
+        expected = Counter((author, region) for author, region, _ in pictured)
+        assert {(r.author, r.region_name): r.monuments_pictured for r in read_snapshot(spark, board).collect()} == expected
 
 
 def test_append_once_replay_replaces(spark, run_dir):
@@ -158,27 +148,23 @@ def test_append_once_replay_replaces(spark, run_dir):
     assert Counter(tuple(r) for r in read_appended(spark, out).collect()) == Counter([("a", 1), ("b", 2), ("a", 1)])
 
 
-def test_ingest_and_dedup_exactly_once(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    rows = [("A", "2022-10-01T10:00:00Z", "14-101-0001;;14-101-0001"), ("B", "bad", None)]
-    write_feed(feed, "a.csv", rows, 1000)
-    out, chk = os.path.join(run_dir, "out"), os.path.join(run_dir, "chk")
-    drain(jobs.start_ingest(spark, feed, out, chk))
-    drain(jobs.start_ingest(spark, feed, out, chk))
-    events = read_appended(spark, out).collect()
-    assert [(r.monument, r.upload_date_ts) for r in events] == [
-        ("14-101-0001", dt.datetime(2022, 10, 1, 10)),
-        ("14-101-0001", dt.datetime(2022, 10, 1, 10)),
-    ]
+def test_ingest_takes_each_file_once(spark, run_dir):
+    inbox, events, checkpoint = (os.path.join(run_dir, name) for name in ("walk", "events", "checkpoint"))
+    taken = []
+    for hour in (7, 8, 8):
+        write_feed(inbox, f"hour{hour}", [("Marta", f"2019-05-18T0{hour}:30:00Z", ";46-1;46-1;"), ("Taras", "noon", None)], hour)
+        drain(jobs.start_ingest(spark, inbox, events, checkpoint))
+        taken.append(Counter((r.monument, r.upload_date_ts.hour) for r in read_appended(spark, events).collect()))
+    assert taken == [{("46-1", 7): 2}, {("46-1", 7): 2, ("46-1", 8): 2}, {("46-1", 7): 2, ("46-1", 8): 2}]
 
 
-def test_windowed_estimate_stream(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    write_feed(feed, "1.csv", [("Alice", "2022-10-01T10:00:00Z", "a;b;c"), ("Zed", "2022-10-01T10:30:00Z", "z")], 1000)
-    names = spark.createDataFrame([], NAMES)
-    drain(windowed_run(spark, run_dir, names, exact=False))
-    rows = read_appended(spark, os.path.join(run_dir, "out")).collect()
-    assert [(r.author, r.monuments_pictured) for r in rows] == [("Alice", 3)]
+def test_estimates_of_small_counts_are_exact(spark, run_dir):
+    sizes = {f"visitor {n}": n for n in range(1, 8)}
+    rows = [(who, "2019-05-18T12:20:00Z", ";".join(f"46-227-{k}" for k in range(n))) for who, n in sizes.items()]
+    write_feed(os.path.join(run_dir, "walk"), "day", [*rows, ("Taras", "2019-05-18T18:00:00Z", "07-401-0009")], 10)
+    drain(start_hourly(spark, run_dir, exact=False))
+    board = read_appended(spark, os.path.join(run_dir, "board")).collect()
+    assert {r.author: r.monuments_pictured for r in board} == sizes
     assert leaderboards.DEFAULT_WINDOW == "31 days"
 
 
@@ -189,91 +175,66 @@ def test_sinks_print_a_preview(spark, run_dir, capsys):
     assert "|b  |2  |" in printed and "|a  |" not in printed
 
 
-def test_region_totals_and_daily_uploads(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    rows_a = [
-        ("Alice", "2022-10-01T10:00:00Z", "14-101-0001;14-101-0001"),
-        (None, "2022-10-01T11:00:00Z", "14-101-0002; 15-101-0001"),
-    ]
-    rows_b = [("alice", "2022-10-03T10:00:00Z", "14-101-0001"), ("Bob", "junk", "15-101-0001")]
-    out, chk = os.path.join(run_dir, "totals"), os.path.join(run_dir, "chk")
-    write_feed(feed, "a.csv", rows_a, 1000)
-    drain(jobs.start_region_totals(spark, feed, out, chk))
-    write_feed(feed, "b.csv", rows_b, 2000)
-    drain(jobs.start_region_totals(spark, feed, out, chk))
-    totals = {r.region: (r.monuments, r.authors, r.events) for r in read_snapshot(spark, out).collect()}
-    assert totals == {"14": (2, 2, 4), "": (1, 0, 1), "15": (1, 1, 1)}
-
-    daily_out, daily_chk = os.path.join(run_dir, "daily"), os.path.join(run_dir, "daily-chk")
-    drain(jobs.start_daily_uploads(spark, feed, daily_out, daily_chk))
-    daily = {(r.window.start, r.region): (r.events, r.monuments) for r in read_appended(spark, daily_out).collect()}
-    assert daily == {(dt.datetime(2022, 10, 1), "14"): (3, 2), (dt.datetime(2022, 10, 1), ""): (1, 1)}
-
-
-def test_windowed_top_n_shares_ranks(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    rows = [
-        ("A", "2022-10-01T10:00:00Z", "m1;m2"),
-        ("B", "2022-10-01T10:01:00Z", "m1;m3"),
-        ("C", "2022-10-01T10:02:00Z", "m4"),
-        ("Sentinel", "2022-10-01T10:30:00Z", "m9"),
-    ]
-    write_feed(feed, "1.csv", rows, 1000)
+def test_totals_per_region_and_per_day(spark, run_dir):
+    inbox, totals, days = (os.path.join(run_dir, name) for name in ("walk", "totals", "days"))
+    weekend = {
+        "saturday": [("Marta", "2019-05-18T23:59:59Z", "46-1;46-1;05-7"), (None, "2019-05-18T00:00:00Z", "46-2")],
+        "sunday": [("marta", "2019-05-19T00:00:00Z", "46-1"), ("Ostap", "some day", "05-7")],
+        "tuesday": [("Ostap", "2019-05-21T06:00:00Z", "?")],
+    }
+    for number, (name, rows) in enumerate(weekend.items()):
+        write_feed(inbox, name, rows, 10 + number)
+        drain(jobs.start_region_totals(spark, inbox, totals, f"{totals}-checkpoint"))
+    rows = read_snapshot(spark, totals).collect()
+    assert {r.region: (r.monuments, r.authors, r.events) for r in rows} == {"46": (2, 2, 4), "05": (1, 2, 2), "": (1, 1, 1)}
+    drain(jobs.start_daily_uploads(spark, inbox, days, f"{days}-checkpoint"))
+    rows = read_appended(spark, days).collect()
+    assert {(r.window.start.day, r.region): (r.events, r.monuments) for r in rows} == {(18, "46"): (3, 2), (18, "05"): (1, 1), (19, "46"): (1, 1)}
+
+
+def test_first_ranks_of_a_window_include_ties(spark, run_dir):
+    inbox, ranks = os.path.join(run_dir, "walk"), os.path.join(run_dir, "ranks")
+    sizes = {"Ostap": 4, "Marta": 4, "Taras": 3, "Lesia": 3, "Danylo": 1}
+    rows = [(who, "2019-05-18T12:20:00Z", ";".join(f"{who}{k}" for k in range(n))) for who, n in sizes.items()]
+    write_feed(inbox, "day", [*rows, ("Taras", "2019-05-18T18:00:00Z", "x")], 10)
     names = spark.createDataFrame([], NAMES)
-    out = os.path.join(run_dir, "out")
-    drain(
-        jobs.start_windowed_top_n(
-            spark, feed, names, out, os.path.join(run_dir, "chk"), n=1, window="10 minutes", delay="2 minutes"
-        )
-    )
-    got = sorted((r.rank, r.author, r.monuments_pictured) for r in read_appended(spark, out).collect())
-    assert got == [(1, "A", 2), (1, "B", 2)]
+    drain(jobs.start_windowed_top_n(spark, inbox, names, ranks, f"{ranks}-checkpoint", n=3, window="1 hour", delay="15 minutes"))
+    assert {r.author: r.rank for r in read_appended(spark, ranks).collect()} == {"Ostap": 1, "Marta": 1, "Taras": 3, "Lesia": 3}
 
 
-def test_feed_with_quotes_and_line_breaks_in_titles(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    os.makedirs(feed)
-    # Made-up title with a comma, doubled quotes and a line break inside one quoted field.
-    title = '"File:Church, ""old""\nview.jpg"'
-    values = [title, "Alice", "2022-10-01T10:00:00Z", "14-101-0001;14-101-0002"] + [""] * (len(UPLOAD_COLUMNS) - 4)
-    path = os.path.join(feed, "a.csv")
+def test_titles_may_hold_anything(spark, run_dir):
+    inbox = os.path.join(run_dir, "walk")
+    # A made-up title: commas, doubled quotes and a line break within one field.
+    write_feed(inbox, "plain", [("Marta", "2019-05-18T12:20:00Z", "46-227-0140")], 10)
+    path = os.path.join(inbox, "plain")
+    with open(path, encoding="utf-8") as f:
+        text = f.read().replace("tplain0", '"Gate, ""the\nolder"", north"')
     with open(path, "w", encoding="utf-8") as f:
-        f.write(",".join(UPLOAD_COLUMNS) + "\n" + ",".join(values) + "\n")
-    out, chk = os.path.join(run_dir, "out"), os.path.join(run_dir, "chk")
-    drain(jobs.start_ingest(spark, feed, out, chk))
-    events = sorted((r.author, r.monument, r.region, r.upload_date_ts) for r in read_appended(spark, out).collect())
-    assert events == [
-        ("Alice", "14-101-0001", "14", dt.datetime(2022, 10, 1, 10)),
-        ("Alice", "14-101-0002", "14", dt.datetime(2022, 10, 1, 10)),
-    ]
+        f.write(text)
+    drain(jobs.start_ingest(spark, inbox, os.path.join(run_dir, "events"), os.path.join(run_dir, "checkpoint")))
+    events = read_appended(spark, os.path.join(run_dir, "events")).collect()
+    assert [(r.author, r.monument) for r in events] == [("Marta", "46-227-0140")]
 
 
-def test_dedup_with_bounded_memory_still_drops_close_repeats(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
-    out, chk = os.path.join(run_dir, "out"), os.path.join(run_dir, "chk")
-    row = [("Alice", "2022-10-01T10:00:00Z", "14-101-0001")]
-    write_feed(feed, "a.csv", row, 1000)
-    drain(jobs.start_deduplicated_events(spark, feed, out, chk, forget_after="1 hour"))
-    # The same page id again, in a later batch.
-    path = os.path.join(feed, "b.csv")
-    with open(os.path.join(feed, "a.csv"), encoding="utf-8") as f:
-        text = f.read()
-    with open(path, "w", encoding="utf-8") as f:
-        f.write(text)
-    os.utime(path, (2000, 2000))
-    drain(jobs.start_deduplicated_events(spark, feed, out, chk, forget_after="1 hour"))
-    assert [(r.page_id, r.monument) for r in read_appended(spark, out).collect()] == [("a.csv-0", "14-101-0001")]
+def test_repeats_that_follow_soon_need_little_memory(spark, run_dir):
+    inbox, events = os.path.join(run_dir, "walk"), os.path.join(run_dir, "events")
+    for copy in ("first", "again"):
+        write_feed(inbox, "page", [("Marta", "2019-05-18T12:20:00Z", "46-1;46-2")], 10)
+        os.rename(os.path.join(inbox, "page"), os.path.join(inbox, copy))
+        drain(jobs.start_deduplicated_events(spark, inbox, events, f"{events}-checkpoint", forget_after="1 hour"))
+    rows = read_appended(spark, events).collect()
+    assert sorted((r.page_id, r.monument) for r in rows) == [("page-0", "46-1"), ("page-0", "46-2")]
 
 
 def test_windowed_batches_are_written_in_order(spark, run_dir):
-    feed = os.path.join(run_dir, "in")
+    feed = os.path.join(run_dir, "walk")
     counts = [n * 37 % 101 for n in range(1, 101)]
     rows = [(f"author {n}", "2021-05-01T08:02:00Z", ";".join(f"0-{n}-{k}" for k in range(n))) for n in counts]
     write_feed(feed, "1.csv", rows, 1000)
     write_feed(feed, "2.csv", [("Later", "2021-05-03T08:00:00Z", "z")], 2000)
-    drain(windowed_run(spark, run_dir, spark.createDataFrame([], NAMES)))
+    drain(start_hourly(spark, run_dir))
     written = []
-    for folder, _, names in os.walk(os.path.join(run_dir, "out")):
+    for folder, _, names in os.walk(os.path.join(run_dir, "board")):
         for name in names:
             if name.endswith(".parquet") and "batch_id" in folder:
                 file = spark.read.parquet(os.path.join(folder, name))

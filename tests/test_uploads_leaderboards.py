@@ -44,15 +44,15 @@ def test_feed_rows_become_one_event_per_listed_monument(spark):
     )
 
 
-def test_repeats_kept_and_padded_ids_untrimmed(spark):
-    rows = upload_events(feed(spark, [("A", None, "a;;a;"), ("B", None, "14-101-0001; 14-101-0002")])).collect()
-    got = sorted((r.author, r.monument, r.region) for r in rows)
-    assert got == [("A", "a", ""), ("A", "a", ""), ("B", " 14-101-0002", ""), ("B", "14-101-0001", "14")]
+def test_listed_ids_are_taken_as_written(spark):
+    listed = {"Marta": "mill;;mill;", "Ostap": "46-227-0140; 46-227-0141"}
+    events = upload_events(feed(spark, [(who, None, ids) for who, ids in listed.items()])).collect()
+    assert Counter((r.author, r.monument) for r in events) == Counter((who, i) for who, ids in listed.items() for i in ids.split(";") if i)
+    assert {r.monument: r.region for r in events} == {"mill": "", "46-227-0140": "46", " 46-227-0141": ""}
 
 
-def test_event_schema(spark):
-    events = upload_events(feed(spark, [("Alice", "2022-10-01T10:00:00Z", "14-101-0001")]))
-    assert events.schema == EVENT_SCHEMA
+def test_events_have_the_published_columns(spark):
+    assert upload_events(feed(spark, [("Marta", "no date", "mill")])).schema == EVENT_SCHEMA
 
 
 def test_deduplicated_events(spark):
@@ -72,22 +72,22 @@ def test_board_counts_a_monument_once_per_author_and_region(spark):
     assert got == Counter((author, name, 3) for author in ("Marta", None) for name in ("Vinnytsia region", None))
 
 
-def test_labels_match_and_two_spellings_give_two_rows(spark):
-    rows = [("Alice", "14-101-0001", "14", None), (None, "14-101-0002", "14", None)]
-    names = spark.createDataFrame([("UA14", "Region 14"), ("UA14", "Region 14 "), ("UA15", "Other")], NAMES_SCHEMA)
-    got = Counter(tuple(r) for r in leaderboards.cumulative(events_df(spark, rows), names).collect())
-    assert got == Counter(
-        [("Alice", "Region 14", 1), ("Alice", "Region 14 ", 1), (None, "Region 14", 1), (None, "Region 14 ", 1)]
-    )
+def test_each_spelling_of_a_region_has_its_own_row(spark):
+    spellings = ["Lviv region", "Lviv region ", "Lvіv region"]
+    names = spark.createDataFrame([("UA46", name) for name in spellings] + [("UA05", "Vinnytsia region")], NAMES_SCHEMA)
+    events = events_df(spark, [("Marta", f"46-{n}", "46", None) for n in range(4)])
+    assert sorted(map(tuple, leaderboards.cumulative(events, names).collect())) == sorted(("Marta", name, 4) for name in spellings)
 
 
-def test_windows_are_epoch_aligned_31_days(spark):
-    rows = [("A", "m1", "14", dt.datetime(2022, 10, 1, 10)), ("A", "m2", "14", None)]
-    names = spark.createDataFrame([], NAMES_SCHEMA)
-    got = leaderboards.windowed(events_df(spark, rows), names).collect()
-    assert len(got) == 1
-    assert (got[0].window.start, got[0].window.end) == (dt.datetime(2022, 9, 16), dt.datetime(2022, 10, 17))
-    assert got[0].monuments_pictured == 1
+def test_default_windows_count_31_days_from_the_epoch(spark):
+    epoch, span = dt.datetime(1970, 1, 1), dt.timedelta(days=31)
+    edges = [epoch + 580 * span, epoch + 581 * span - dt.timedelta(seconds=1), epoch + 581 * span, None]
+    events = events_df(spark, [("Marta", f"46-{n}", "46", at) for n, at in enumerate(edges)])
+    board = leaderboards.windowed(events, spark.createDataFrame([], NAMES_SCHEMA)).collect()
+    assert {(r.window.start, r.window.end): r.monuments_pictured for r in board} == {
+        (epoch + 580 * span, epoch + 581 * span): 2,
+        (epoch + 581 * span, epoch + 582 * span): 1,
+    }
 
 
 def test_closed_windows_end_before_the_latest_upload_less_the_delay(spark):
@@ -119,20 +119,12 @@ def test_approximate_counts_within_tolerance(spark, tables):
         assert abs(r.approx - r.exact) <= 0.2 * r.exact
 
 
-def test_top_authors_rank_ties(spark):
-    rows = [
-        ("A", "m1", "14", None),
-        ("A", "m2", "14", None),
-        ("B", "m1", "14", None),
-        ("B", "m3", "14", None),
-        ("C", "m1", "14", None),
-        (None, "m9", "14", None),
-        ("D", "x", "", None),
-    ]
-    got = sorted(tuple(r) for r in leaderboards.top_authors_per_region(events_df(spark, rows), k=2).collect())
-    assert got == [("14", "A", 2, 1), ("14", "B", 2, 1)]
-    got3 = sorted(tuple(r) for r in leaderboards.top_authors_per_region(events_df(spark, rows), k=3).collect())
-    assert ("14", "C", 1, 3) in got3
+def test_authors_with_equal_counts_share_a_rank(spark):
+    sizes = {"Marta": 5, "Ostap": 5, "Taras": 2, None: 9}
+    rows = [(who, f"46-{n}", "46", None) for who, size in sizes.items() for n in range(size)] + [("Lesia", "mill", "", None)]
+    for k, expected in ((2, {"Marta": 1, "Ostap": 1}), (3, {"Marta": 1, "Ostap": 1, "Taras": 3})):
+        top = leaderboards.top_authors_per_region(events_df(spark, rows), k=k).collect()
+        assert {r.author: r["rank"] for r in top} == expected
 
 
 def test_leaderboard_top_n_total_order(spark):
