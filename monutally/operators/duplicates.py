@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monutally.operators.nearby import distance_km, neighbouring_cells, on_grid, usable_coordinates
+from monutally.operators.nearby import distance_km, on_grid, usable_coordinates
+from monutally.operators.skew import same_text
 from monutally.session import materialize
 
 
@@ -23,8 +24,9 @@ def _telling_words(entries: DataFrame, least: float) -> DataFrame:
     """
     names = materialize(entries.select("words").distinct(), "name-words")
     uses = names.select("words", F.explode("words").alias("word"))
-    frequency = uses.groupBy("word").agg(F.count("*").alias("names"))
-    ranked = uses.join(frequency, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("names", "word"))).alias("ranked"))
+    frequency = uses.groupBy(F.col("word").alias("counted")).agg(F.count("*").alias("names"))
+    counted = uses.join(frequency.hint("merge"), same_text(F.col("word"), F.col("counted")))
+    ranked = counted.groupBy("words").agg(F.array_sort(F.collect_list(F.struct("names", "word"))).alias("ranked"))
     shared = F.ceil(F.size("ranked") * least - 1e-9).cast("int")
     return ranked.select("words", F.slice("ranked.word", 1, F.size("ranked") - shared + 1).alias("telling"))
 
@@ -36,32 +38,33 @@ def probable_duplicates(monuments: DataFrame, km: float = 1.0, least_similarity:
     either. The smallest distance and the largest similarity of a pair's matching rows are given; id_a is the smaller id
     as text. Rows without an id, usable coordinates or a word in their name match nothing.
 
-    Only rows that share a telling word in the same or a neighbouring cell of the grid are compared, so a crowded city or
-    a common word alone brings no rows together.
+    Only rows that share a telling word and lie within reach on a grid are compared, so a crowded city or a common word
+    alone brings no rows together. All joins sort both sides. Spark would broadcast the written tables for their small
+    files, but names repeat so much that these take a hundred times as much memory.
     """
     if not 0 < least_similarity <= 1:
         raise ValueError("least_similarity must be above 0 and at most 1")
     entries = usable_coordinates(monuments.select("id", "lat", "lon", name_words("name").alias("words")))
     entries = entries.where(F.col("id").isNotNull() & F.col("lat").isNotNull() & (F.size("words") > 0)).distinct()
     entries = materialize(entries, "named-positions")
-    placed = on_grid(entries.join(_telling_words(entries, least_similarity), "words"), km)
-    placed = materialize(placed.select("id", "lat", "lon", "words", "cell", F.explode("telling").alias("word")), "placed-names")
+    telling = materialize(_telling_words(entries, least_similarity), "telling-words")
+    placed = on_grid(entries.join(telling.hint("merge"), "words"), km)
+    placed = materialize(placed.select("id", "lat", "lon", "words", "cell", "reach", F.explode("telling").alias("word")), "placed-names")
 
     def side(name: str) -> list[Column]:
         return ["word", F.struct("id", "lat", "lon", "words").alias(name)]
 
-    # Of two neighbouring cells only one looks into the other; within a cell the ids decide.
-    looking = placed.select(*side("a"), F.explode(neighbouring_cells("cell")).alias("look")).select("word", "a", "look.cell", "look.same")
+    # Each entry stands in one cell and looks into all that it reaches, so every two meet once in either direction.
+    looking = placed.select(*side("a"), F.explode("reach").alias("cell"))
     apart = distance_km(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
     both = F.size(F.array_intersect("a.words", "b.words"))
     similarity = both / (F.size("a.words") + F.size("b.words") - both)
-    once = F.when(F.col("same"), F.col("a.id") < F.col("b.id")).otherwise(F.col("a.id") != F.col("b.id"))
     return (
-        looking.join(placed.select(*side("b"), "cell"), ["cell", "word"])
-        .where(once)
+        looking.join(placed.select(*side("b"), "cell").hint("merge"), ["cell", "word"])
+        .where(F.col("a.id") < F.col("b.id"))
         .select(
-            F.least("a.id", "b.id").alias("id_a"),
-            F.greatest("a.id", "b.id").alias("id_b"),
+            F.col("a.id").alias("id_a"),
+            F.col("b.id").alias("id_b"),
             apart.alias("distance_km"),
             similarity.alias("similarity"),
         )

@@ -21,6 +21,7 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 FIRST_RADIUS_KM = 10.0
 RADIUS_GROWTH = 4
 _AXES = ("x", "y", "z")
+_CORNERS = [(x, y, z) for x in (-1, 1) for y in (-1, 1) for z in (-1, 1)]
 
 
 def unpictured_ids(monuments: DataFrame) -> DataFrame:
@@ -74,17 +75,13 @@ def _around(reach: int) -> list[tuple[int, int, int]]:
 
 
 def on_grid(positions: DataFrame, km: float) -> DataFrame:
-    """Add ``cell``, the cell of ``lat`` and ``lon`` in a grid where places within ``km`` share a cell or are neighbours."""
-    return _on_sphere(positions).withColumn("cell", _cell(_chord(km) * (1 + 1e-9))).drop(*_AXES)
+    """Add ``cell``, the cell of ``lat`` and ``lon`` in a grid, and ``reach``, all cells that may hold places within ``km``.
 
-
-def neighbouring_cells(cell: str) -> Column:
-    """The cell itself, marked ``same``, and half of its neighbours, so that each two neighbours meet once."""
-    looks = []
-    for shifts in (shifts for shifts in _around(1) if shifts >= (0, 0, 0)):
-        moved = F.struct(*((F.col(f"{cell}.{axis}") + s).alias(axis) for axis, s in zip(_AXES, shifts, strict=True)))
-        looks.append(F.struct(moved.alias("cell"), F.lit(shifts == (0, 0, 0)).alias("same")))
-    return F.array(*looks)
+    Cells are four times as wide as that distance, so that most places reach few cells.
+    """
+    reach = _chord(km) * (1 + 1e-9)
+    ends = [F.struct(*(F.floor((F.col(axis) + s * reach) / (4 * reach)).alias(axis) for axis, s in zip(_AXES, signs, strict=True))) for signs in _CORNERS]
+    return _on_sphere(positions).withColumns({"cell": _cell(4 * reach), "reach": F.array_distinct(F.array(*ends))}).drop(*_AXES)
 
 
 def nearest(positions: DataFrame, targets: DataFrame, target_id: str) -> DataFrame:

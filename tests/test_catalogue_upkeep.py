@@ -82,6 +82,13 @@ def test_probable_duplicates_equal_brute_force(spark):
         probable_duplicates(table, least_similarity=0)
 
 
+def test_names_are_never_broadcast(spark, capsys):
+    entries = [(f"m{n}", f"Old mill {n % 3}", "50", "30") for n in range(9)]
+    probable_duplicates(spark.createDataFrame(entries, "id string, name string, lat string, lon string")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_new_categories_follow_those_a_file_has(spark, tmp_path):
     monuments = spark.createDataFrame(
         [("46-1", "Mills|Water mills"), ("46-1", "Mills||Ruins"), ("46-2", "Gates"), ("46-3", None), (None, "Lost"), ("", "Blank")],
