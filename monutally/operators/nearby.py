@@ -17,8 +17,11 @@ from monutally.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-#: First search radius for nearest neighbours, and how it grows.
+#: First search radius for nearest neighbours, and how it grows. It is smaller where targets are crowded: there, a target
+#: shares its cell with so many, itself included, on average.
 FIRST_RADIUS_KM = 10.0
+LEAST_RADIUS_KM = 0.01
+TARGETS_IN_CELL = 4
 RADIUS_GROWTH = 4
 _AXES = ("x", "y", "z")
 _CORNERS = [(x, y, z) for x in (-1, 1) for y in (-1, 1) for z in (-1, 1)]
@@ -84,6 +87,18 @@ def on_grid(positions: DataFrame, km: float) -> DataFrame:
     return _on_sphere(positions).withColumns({"cell": _cell(4 * reach), "reach": F.array_distinct(F.array(*ends))}).drop(*_AXES)
 
 
+def _first_radius(goals: DataFrame) -> float:
+    """A radius at which a target shares its cell with few others, so that the pairs compared grow with the positions."""
+    radius = FIRST_RADIUS_KM
+    while radius > LEAST_RADIUS_KM:
+        cells = goals.groupBy(_cell(_chord(radius)).alias("cell")).agg(F.count("*").cast("double").alias("n"))
+        shared = cells.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+        if shared is None or shared <= TARGETS_IN_CELL:
+            break
+        radius /= RADIUS_GROWTH
+    return radius
+
+
 def nearest(positions: DataFrame, targets: DataFrame, target_id: str) -> DataFrame:
     """Columns ``lat``, ``lon``, ``nearest`` and ``distance_km`` for each distinct position, at any distance.
 
@@ -95,7 +110,7 @@ def nearest(positions: DataFrame, targets: DataFrame, target_id: str) -> DataFra
     left = materialize(_on_sphere(positions.where(located).select("lat", "lon").distinct()), "positions")
     distinct = targets.where(located).groupBy("lat", "lon").agg(F.min(target_id).alias("target"))
     goals = materialize(_on_sphere(distinct), "targets").withColumnsRenamed({"lat": "to_lat", "lon": "to_lon"})
-    found, radius = [], FIRST_RADIUS_KM
+    found, radius = [], _first_radius(goals)
     while not left.isEmpty():
         side = _chord(radius)
         whole_globe = side >= 2

@@ -92,3 +92,11 @@ def test_location_by_name_then_by_coordinates(spark, tmp_path):
         "46-227-0142": (None, "none", None),
         None: ("UA4600000002", "nearest", round(km((51.2, 31), (51, 31)), 3)),
     }
+
+
+def test_search_starts_smaller_among_crowded_targets(spark):
+    def radius(step):
+        targets = spark.range(400).selectExpr(f"50 + id % 20 * {step} AS lat", f"30 + id div 20 * {step} AS lon")
+        return nearby._first_radius(nearby._on_sphere(targets))
+
+    assert radius(0.2) == nearby.FIRST_RADIUS_KM and radius(0.002) < 1
