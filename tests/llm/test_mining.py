@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from monutally.llm import hard_negatives, phrases, shingle_sets
@@ -52,7 +54,6 @@ def test_shared_shingles_equal_brute_force(spark, small_limits):
 
 def test_crowded_bands_link_all_members():
     nodes = [b"%016d" % i for i in range(100)]
-    import pyarrow as pa
 
     keys = np.arange(shingle_sets.BANDS, dtype=np.uint64).tobytes()
     columns = [pa.array(nodes), pa.array([keys] * 100), pa.array([bytes(80)] * 100)]
@@ -98,6 +99,15 @@ def test_collocations_equal_plain_counting(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_many_texts_leave_a_task_once(monkeypatch):
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 1000)
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 200, "text": ["the old oak tree stood " * 40] * 200})
+    everything = SimpleNamespace(value=b"\xff" * 32)
+    packed = pa.Table.from_batches(phrases._sequence_batches(4, 4, 64, everything, iter([texts])))
+    counts = np.concatenate([np.frombuffer(c, np.int64) for c in packed["counts"].to_pylist()])
+    assert len(counts) == 15 and counts.sum() == 200 * (199 + 198 + 197)
+
+
 def test_summary_keeps_every_frequent_key():
     rng = np.random.default_rng(2)
     keys = np.r_[rng.integers(0, 1 << 31, 40_000), np.repeat(np.arange(50), rng.integers(20, 60, 50))].astype(np.uint32)
