@@ -23,6 +23,8 @@ FIRST_RADIUS_KM = 10.0
 LEAST_RADIUS_KM = 0.01
 TARGETS_IN_CELL = 4
 RADIUS_GROWTH = 4
+#: Cells meet their neighbours in blocks this many cells wide: a cell reaches about three blocks, but 62 later neighbours.
+CELLS_IN_BLOCK = 8
 _AXES = ("x", "y", "z")
 _CORNERS = [(x, y, z) for x in (-1, 1) for y in (-1, 1) for z in (-1, 1)]
 
@@ -169,6 +171,17 @@ def _boxes(positions: DataFrame, side: float) -> DataFrame:
     return boxes.select("cell", around.alias("around"), F.struct("one", *(c for c in boxes.columns if "_" in c)).alias("box"))
 
 
+def _block(cell: str, shifts: tuple[int, int, int] = (0, 0, 0)) -> Column:
+    """The block of ``CELLS_IN_BLOCK`` cells a side that holds a cell, or the one so many cells away."""
+    axes = zip(_AXES, shifts, strict=True)
+    return F.struct(*(F.floor((F.col(f"{cell}.{axis}") + shift) / CELLS_IN_BLOCK).alias(axis) for axis, shift in axes))
+
+
+def _later_blocks() -> Column:
+    """The blocks of all neighbours after ``cell``, up to two cells away: none lies before it on the first axis."""
+    return F.array_distinct(F.array(*(_block("cell", (x, y, z)) for x in (0, 2) for y in (-2, 2) for z in (-2, 2))))
+
+
 def _near(km: float) -> Column:
     """Whether boxes ``a`` and ``b`` hold positions within ``km``; null if it takes a closer look."""
     apart = distance_km(F.col("a.one.lat"), F.col("a.one.lon"), F.col("b.one.lat"), F.col("b.one.lon"))
@@ -187,12 +200,12 @@ def _near_cells(positions: DataFrame, km: float, side: float) -> DataFrame:
     other pairs are cut into cells of half the side, until a near pair turns up or none is left that could be one.
     """
     boxes = materialize(_boxes(positions, side), "cells")
-    later = [shifts for shifts in _around(2) if shifts > (0, 0, 0)]
-    moved = F.array(*(F.struct(*((F.col(f"cell.{axis}") + s).alias(axis) for axis, s in zip(_AXES, shifts, strict=True))) for shifts in later))
-    others = boxes.select(F.col("cell").alias("other"), F.col("box").alias("b"))
+    others = boxes.select(F.col("cell").alias("other"), F.col("box").alias("b"), _block("cell").alias("block"))
+    beside = reduce(Column.__and__, (F.abs(F.col(f"cell.{axis}") - F.col(f"other.{axis}")) <= 2 for axis in _AXES))
     pairs = (
-        boxes.select("cell", F.col("box").alias("a"), F.explode(moved).alias("other"))
-        .join(others, "other")
+        boxes.select("cell", F.col("box").alias("a"), F.explode(_later_blocks()).alias("block"))
+        .join(others, "block")
+        .where(beside & (F.col("cell") < F.col("other")))
         .select(F.struct("cell", "other").alias("pair"), F.col("cell").alias("in_a"), F.col("other").alias("in_b"), _near(km).alias("near"))
     )
     found = []

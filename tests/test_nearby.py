@@ -100,3 +100,12 @@ def test_search_starts_smaller_among_crowded_targets(spark):
         return nearby._first_radius(nearby._on_sphere(targets))
 
     assert radius(0.2) == nearby.FIRST_RADIUS_KM and radius(0.002) < 1
+
+
+def test_cells_meet_their_neighbours_in_few_blocks(spark):
+    cells = spark.range(-2000, 2000).selectExpr("struct(id % 13 AS x, id div 13 % 17 AS y, id div 221 AS z) AS cell")
+    blocks = cells.select("cell", nearby._later_blocks().alias("blocks")).collect()
+    for (x, y, z), reached in blocks:
+        later = [(a, b, c) for a, b, c in nearby._around(2) if (a, b, c) > (0, 0, 0)]
+        assert {((x + a) // 8, (y + b) // 8, (z + c) // 8) for a, b, c in later} <= {tuple(b) for b in reached}
+    assert sum(len(b) for _, b in blocks) < 4 * len(blocks)
